@@ -59,7 +59,7 @@ class LearnerSettings:
     max_iter: int = 10
     tol: float = 1e-6
     seed: int = DEFAULT_SEED
-    parallelism: int = 4
+    parallelism: int = 8
 
     def describe(self, algorithm: str) -> str:
         if algorithm == "naive-bayes":
@@ -106,8 +106,17 @@ def make_learner(algorithm: str, s: LearnerSettings):
             **common,
         )
     if algorithm == "one-vs-rest":
+        # The one-vs-rest model reads each binary model's margins from its own raw
+        # prediction column name, so the binary learner writes to the same column.
         binary = LogisticRegression(
-            maxIter=s.max_iter, tol=s.tol, fitIntercept=True, regParam=0.0, elasticNetParam=0.0
+            maxIter=s.max_iter,
+            tol=s.tol,
+            fitIntercept=True,
+            regParam=0.0,
+            elasticNetParam=0.0,
+            rawPredictionCol=RAW,
+            probabilityCol="_binary_probability",
+            predictionCol="_binary_prediction",
         )
         return OneVsRest(
             classifier=binary, rawPredictionCol=RAW, parallelism=s.parallelism, **common
@@ -139,19 +148,25 @@ class Router:
     def idf_model(self):
         return self.model.stages[2]
 
-    def score(self, tickets: DataFrame) -> DataFrame:
+    def score(self, tickets: DataFrame, from_words: bool = False) -> DataFrame:
         """Add the predicted assignee (``_predicted``) and its confidence (``_confidence``).
 
         Ties between classes go to the lower class number. For one-vs-rest, which has no
         class probabilities, the confidence is ``s(m_pred) / sum_k s(m_k)`` over the
         margins ``m_k`` with the logistic function ``s``; it ranks, it is not calibrated.
         """
-        return self.transform(tickets).withColumn(CONFIDENCE, winner_confidence(self.algorithm))
+        out = self.transform_words(tickets) if from_words else self.transform(tickets)
+        return out.withColumn(CONFIDENCE, winner_confidence(self.algorithm))
 
     def transform(self, tickets: DataFrame) -> DataFrame:
         """Run the pipeline; columns the pipeline itself adds are replaced, not duplicated."""
         return self.model.transform(tickets.drop(*INTERNAL_COLUMNS))
 
+    def transform_words(self, rows: DataFrame) -> DataFrame:
+        """Run every stage after the cleaner on rows that already hold tokens in ``_words``."""
+        rest = PipelineModel(stages=self.model.stages[1:])
+        return rest.transform(rows.drop(*[c for c in INTERNAL_COLUMNS if c != WORDS]))
+
 
 def winner_confidence(algorithm: str) -> Column:
     if algorithm == "one-vs-rest":

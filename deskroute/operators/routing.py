@@ -74,9 +74,12 @@ def top_two(router: Router, tickets: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def predictions(router: Router, rows: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus predicted assignee, class number and confidence."""
-    scored = router.score(rows)
+def predictions(router: Router, rows: DataFrame, keep: list[str], from_words: bool = False) -> DataFrame:
+    """``keep`` columns plus predicted assignee, class number and confidence.
+
+    With ``from_words`` the rows already carry their feature tokens in ``_words``.
+    """
+    scored = router.score(rows, from_words=from_words)
     return scored.select(
         *keep,
         F.col(PREDICTED).alias("predicted"),

@@ -2,28 +2,14 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from deskroute.operators.corpus import training_rows
 from deskroute.operators.router import LearnerSettings, Router, fit_router
 from deskroute.plans import inputs
-
-
-@contextmanager
-def cached(df: DataFrame):
-    """Keep ``df`` in memory (spilling to disk) while a block runs several passes over it.
-
-    A lost executor only costs a recomputation from the source, which stays readable.
-    """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
+from deskroute.session import cached
 
 
 @dataclass

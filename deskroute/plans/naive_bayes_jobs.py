@@ -10,7 +10,8 @@ from deskroute.operators.corpus import fit_label_order, label_index_frame
 from deskroute.operators.features import hashed_tf as hashed_tf_rows
 from deskroute.operators.features import idf_table, naive_bayes_parameters
 from deskroute.operators.features import tf_idf as tf_idf_rows
-from deskroute.operators.router import LABEL, PREDICTION
+from deskroute.functions.vectors import as_array
+from deskroute.operators.router import CONFIDENCE, LABEL, PREDICTED, PREDICTION, PROBABILITY
 from deskroute.operators.routing import class_probabilities as class_probability_rows
 from deskroute.operators.routing import predictions
 from deskroute.functions.text import clean_tokens
@@ -60,7 +61,7 @@ def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _scored_training(spark: SparkSession, tables_dir: str):
     fitted = fit_from_tables(spark, tables_dir)
-    scored = predictions(fitted.router, fitted.training, ["id", "assignee"])
+    scored = predictions(fitted.router, fitted.training, ["id", "assignee"], from_words=True)
     index = F.array_position(F.array(*[F.lit(x) for x in fitted.router.labels]), F.col("assignee")) - 1
     return fitted, scored.withColumn("label", index.cast("double"))
 
@@ -120,10 +121,7 @@ def misrouted_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = fit_from_tables(spark, tables_dir)
     router = fitted.router
     rows = fitted.training.dropDuplicates(["id"])
-    scored = router.score(rows)
-    from deskroute.functions.vectors import as_array
-    from deskroute.operators.router import CONFIDENCE, PREDICTED, PROBABILITY
-
+    scored = router.score(rows, from_words=True)
     index = F.array_position(F.array(*[F.lit(x) for x in router.labels]), F.col("assignee"))
     return scored.where(F.col(PREDICTED) != F.col("assignee")).select(
         "id",

@@ -10,7 +10,8 @@ from deskroute.operators.corpus import label_index_frame, training_rows
 from deskroute.operators.router import LearnerSettings, fit_router
 from deskroute.operators.routing import route, route_without_model as passthrough, top_two
 from deskroute.plans import inputs
-from deskroute.plans.models import cached, fit_from_tables
+from deskroute.plans.models import fit_from_tables
+from deskroute.session import cached
 from deskroute.session import run_dir
 
 DEFAULT_MODEL_VERSION = 1

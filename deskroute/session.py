@@ -8,8 +8,10 @@ folder; the caller (or a test) sets the option when it is missing.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -35,3 +37,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``SparkContext.checkpoint`` use the configured shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+@contextmanager
+def cached(df: DataFrame):
+    """Keep ``df`` in memory (spilling to disk) while a block makes several passes over it.
+
+    A lost executor only costs a recomputation from the source, which stays readable.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
