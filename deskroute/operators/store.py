@@ -47,8 +47,12 @@ class ModelStore:
         top = self.releases().agg(F.max("version")).first()[0]
         return int(top or 0) + 1
 
-    def save(self, router: Router, build_id: int | None = None, publish: bool = True) -> int:
-        """Write ``router`` as a new version; publish it once the write has completed."""
+    def save(self, router: Router, build_id: int | None = None, publish: bool = True,
+             published_at: dt.datetime | None = None) -> int:
+        """Write ``router`` as a new version; publish it once the write has completed.
+
+        ``published_at`` back-dates a replayed build to the time it was requested.
+        """
         check_algorithm(router.algorithm)
         version = self.next_version()
         rel = f"{router.algorithm}/{version}"
@@ -57,11 +61,24 @@ class ModelStore:
         self.spark.createDataFrame([(w,) for w in router.stopwords], "word string").coalesce(1).write.parquet(
             f"{path}/stopwords"
         )
-        saved_at = dt.datetime.now(dt.timezone.utc)
+        saved_at = published_at or dt.datetime.now(dt.timezone.utc)
         self._append(version, router.algorithm, build_id, rel, saved_at, saved_at if publish else None)
         router.version = version
         return version
 
+    def save_files(self, router: Router, rel_path: str) -> str:
+        """Write a router's files under ``rel_path`` without registering a version."""
+        path = f"{self.base}/{rel_path}"
+        router.model.save(f"{path}/model")
+        self.spark.createDataFrame([(w,) for w in router.stopwords], "word string").coalesce(1).write.parquet(
+            f"{path}/stopwords"
+        )
+        return rel_path
+
+    def register(self, releases: DataFrame) -> None:
+        """Append release rows (``version, algorithm, build_id, path, saved_at, published_at``)."""
+        releases.select(*RELEASE_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.release_log)
+
     def publish(self, version: int) -> None:
         row = self.releases().where(F.col("version") == version).first()
         if row is None:

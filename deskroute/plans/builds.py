@@ -75,6 +75,7 @@ def build(
     store: ModelStore | None = None,
     report_table: str | None = None,
     clean_training: bool = True,
+    append: bool = True,
 ) -> tuple[DataFrame, Router]:
     """Run one build on an already-read labelled frame; returns its report and router."""
     check_algorithm(algorithm)
@@ -89,7 +90,8 @@ def build(
     values["rows_unlabelled"] = float(unlabelled)
     values["cv_f_measure"] = cv.best_average
     report = report_frame(spark, build_id, algorithm, values)
-    append_report(report, report_table or default_report_table(spark))
+    if append:
+        append_report(report, report_table or default_report_table(spark))
     return report, router
 
 
