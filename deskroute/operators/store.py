@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskroute.operators.router import Router, check_algorithm
+from deskroute.operators.router import FEATURES, PREDICTION, RAW, Router, check_algorithm
 from deskroute.schemas import RELEASE_SCHEMA
 
 
@@ -102,6 +102,7 @@ class ModelStore:
     def load_path(self, rel_path: str, algorithm: str, version: int | None = None) -> Router:
         path = f"{self.base}/{rel_path}"
         model = PipelineModel.load(f"{path}/model")
+        _align_columns(model)
         words = [r.word for r in self.spark.read.parquet(f"{path}/stopwords").collect()]
         decoder = model.stages[-1]
         labels = list(decoder.getLabels()) if isinstance(decoder, IndexToString) else []
@@ -128,6 +129,18 @@ class ModelStore:
             return None
         return self.load_path(hit.path, hit.algorithm, int(hit.version))
 
+    def register_copy(self, rel_path: str, algorithm: str, build_id: int | None = None,
+                      published_at: dt.datetime | None = None) -> int:
+        """Register a new published version whose files are an already stored model's.
+
+        Used when a build reproduces a stored model exactly (same algorithm, corpus,
+        stop list and seed): the version gets its own release row, the files are shared.
+        """
+        version = self.next_version()
+        when = published_at or dt.datetime.now(dt.timezone.utc)
+        self._append(version, algorithm, build_id, rel_path, when, when)
+        return version
+
     def current_version(self, at: dt.datetime | None = None) -> int | None:
         """The published version in force at ``at`` (default now)."""
         rel = self.releases().where(F.col("published_at").isNotNull())
@@ -135,3 +148,19 @@ class ModelStore:
             rel = rel.where(F.col("published_at") <= F.lit(at))
         top = rel.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
         return None if top is None else int(top.version)
+
+
+def _align_columns(model: PipelineModel) -> None:
+    """Restore the learner's column names on a reloaded one-vs-rest model.
+
+    Its binary models are saved with their own default column names; the wrapper reads
+    their margins from its raw prediction column, so both are set to the same name.
+    """
+    from pyspark.ml.classification import OneVsRestModel
+
+    learner = model.stages[3] if len(model.stages) > 3 else None
+    if isinstance(learner, OneVsRestModel):
+        learner.setRawPredictionCol(RAW).setPredictionCol(PREDICTION).setFeaturesCol(FEATURES)
+        for binary in learner.models:
+            binary.setRawPredictionCol(RAW).setFeaturesCol(FEATURES)
+            binary.setProbabilityCol("_binary_probability").setPredictionCol("_binary_prediction")
