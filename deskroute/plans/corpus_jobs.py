@@ -13,6 +13,37 @@ from deskroute.plans import inputs
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# label_index returns: labels by descending row count, ties by code point order.
+LABEL_INDEX_SQL = """
+SELECT assignee,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, assignee ASC) - 1 AS DOUBLE) AS label_index,
+       n_rows
+FROM (SELECT assignee, count(*) AS n_rows
+      FROM labeled_ticket WHERE assignee IS NOT NULL GROUP BY assignee)
+"""
+
+# Reference SQL for label_variants: spellings equal after trimming and lower-casing.
+LABEL_VARIANTS_SQL = """
+WITH per_raw AS (
+  SELECT lower(regexp_replace(assignee, '^\\s+|\\s+$', '', 'g')) AS canonical, assignee, count(*) AS n
+  FROM labeled_ticket WHERE assignee IS NOT NULL GROUP BY 1, 2)
+SELECT canonical,
+       list_sort(list(assignee)) AS variants,
+       CAST(sum(n) AS BIGINT) AS n_rows,
+       first(assignee ORDER BY n DESC, assignee ASC) AS main
+FROM per_raw
+WHERE canonical <> ''
+GROUP BY canonical
+HAVING count(*) >= 2
+"""
+
+# Reference SQL for training_projection: labelled rows, null text as "".
+TRAINING_PROJECTION_SQL = """
+SELECT id, coalesce(description, '') AS description, assignee
+FROM labeled_ticket WHERE assignee IS NOT NULL
+"""
+
 
 def scan_labeled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled row, all eleven ticket columns, values unchanged."""

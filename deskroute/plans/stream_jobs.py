@@ -23,6 +23,18 @@ from deskroute.streaming.swap import FixedRouter, SwappingRouter, run_handler, v
 
 MESSAGES = "ticket_message"
 
+# Reference SQL (DuckDB) for validate_ticket_messages: one row per message id with its
+# copies and status; a body is a ticket when it is valid JSON whose top level is an object.
+MESSAGE_STATUS_SQL = """
+SELECT message_id, kind, copies,
+       CASE WHEN kind IS NULL OR kind <> 'NewTicket' THEN 'ignored_kind'
+            WHEN body IS NULL OR NOT coalesce(json_valid(body), false)
+                 OR NOT regexp_matches(body, '^\\s*[{]') THEN 'bad_body'
+            ELSE 'ticket' END AS status
+FROM (SELECT message_id, first(kind) AS kind, first(body) AS body, count(*) AS copies
+      FROM ticket_message GROUP BY message_id)
+"""
+
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, tables_dir.rstrip("/"), f"{MESSAGES}.parquet")

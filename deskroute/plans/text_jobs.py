@@ -9,6 +9,21 @@ from deskroute.functions.text import clean, normalize, raw_tokens, remove_stopwo
 from deskroute.plans import inputs
 from deskroute.sources.tables import load_stopwords, read_table
 
+# Reference SQL (DuckDB) for text_remove_stopwords: split at single spaces after
+# dropping trailing ones, drop exact stop-list matches, rejoin in order.
+STOPWORD_REMOVAL_SQL = """
+WITH pieces AS (
+  SELECT id,
+         unnest(string_split(rtrim(coalesce(description, ''), ' '), ' ')) AS piece,
+         generate_subscripts(string_split(rtrim(coalesce(description, ''), ' '), ' '), 1) AS pos
+  FROM open_ticket)
+SELECT t.id, coalesce(string_agg(p.piece, ' ' ORDER BY p.pos), '') AS stripped
+FROM open_ticket t
+LEFT JOIN pieces p
+  ON p.id = t.id AND p.piece NOT IN (SELECT word FROM stopword WHERE word IS NOT NULL)
+GROUP BY t.id
+"""
+
 
 def text_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, normalized): each open ticket's description after the eight fixed steps."""
