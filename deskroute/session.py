@@ -7,6 +7,7 @@ folder; the caller (or a test) sets the option when it is missing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -17,10 +18,19 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared folder, from ``spark.checkpoint.dir``."""
+    """Return the cluster's shared folder, from ``spark.checkpoint.dir``.
+
+    A local-mode session (one machine, so every task sees the same disk) without the
+    setting gets a fresh scratch folder, recorded in the session. Any other session
+    without it is an error: a machine-local folder is not shared between executors.
+    """
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="deskroute-")
+        spark.conf.set(CHECKPOINT_CONF, base)
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
