@@ -15,12 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskroute import DEFAULT_ALGORITHM
+from deskroute import ALGORITHMS, DEFAULT_ALGORITHM
+from deskroute.functions.vectors import as_array
 from deskroute.operators import metrics
 from deskroute.operators.corpus import training_rows
 from deskroute.operators.crossval import cross_validate as run_cross_validation
 from deskroute.operators.crossval import smoothing_grid
-from deskroute.operators.router import PREDICTED, LearnerSettings, Router, check_algorithm, fit_router
+from deskroute.operators.router import (
+    CONFIDENCE,
+    PREDICTED,
+    PREDICTION,
+    RAW,
+    LearnerSettings,
+    Router,
+    check_algorithm,
+    fit_router,
+)
 from deskroute.operators.routing import predictions, route
 from deskroute.operators.store import ModelStore
 from deskroute.plans import inputs
@@ -161,8 +171,6 @@ def smoothing_grid_search(spark: SparkSession, tables_dir: str, smoothings=(0.5,
 
 def compare_algorithms(spark: SparkSession, tables_dir: str, build_id: int = DEFAULT_BUILD_ID) -> DataFrame:
     """Training and cross-validated metrics of all four algorithms on the same corpus."""
-    from deskroute import ALGORITHMS
-
     labeled = inputs.labeled(spark, tables_dir)
     words = inputs.stopwords(spark, tables_dir)
     reports = []
@@ -214,9 +222,6 @@ def train_one_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_vs_rest_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, assignee, probability, margin) for open tickets under the one-vs-rest router."""
     router, _, _ = _fit_and_store(spark, tables_dir, "one-vs-rest")
-    from deskroute.functions.vectors import as_array
-    from deskroute.operators.router import CONFIDENCE, PREDICTION, RAW
-
     scored = router.score(inputs.open_tickets(spark, tables_dir))
     margin = F.element_at(as_array(RAW), F.col(PREDICTION).cast("int") + 1)
     return scored.select(

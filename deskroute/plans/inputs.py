@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deskroute.operators.corpus import training_rows
@@ -29,4 +27,4 @@ def training(spark: SparkSession, tables_dir: str, *, clean_text: bool = True) -
     return training_rows(labeled(spark, tables_dir), stopwords(spark, tables_dir), clean_text=clean_text)
 
 
-__all__ = ["labeled", "open_tickets", "stopwords", "training", "lru_cache"]
+__all__ = ["labeled", "open_tickets", "stopwords", "training"]

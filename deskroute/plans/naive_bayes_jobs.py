@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.operators import metrics
-from deskroute.operators.corpus import fit_label_order, label_index_frame
+from deskroute.operators.corpus import label_index_frame
 from deskroute.operators.features import hashed_tf as hashed_tf_rows
 from deskroute.operators.features import idf_table, naive_bayes_parameters
 from deskroute.operators.features import tf_idf as tf_idf_rows
 from deskroute.functions.vectors import as_array
-from deskroute.operators.router import CONFIDENCE, LABEL, PREDICTED, PREDICTION, PROBABILITY
+from deskroute.operators.router import CONFIDENCE, PREDICTED, PROBABILITY
 from deskroute.operators.routing import class_probabilities as class_probability_rows
 from deskroute.operators.routing import predictions
 from deskroute.functions.text import clean_tokens
@@ -131,21 +131,3 @@ def misrouted_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.element_at(as_array(PROBABILITY), index.cast("int")).alias("true_probability"),
     )
 
-
-__all__ = [
-    "hashed_tf",
-    "idf_weights",
-    "tf_idf",
-    "train_naive_bayes",
-    "train_naive_bayes_raw_text",
-    "class_probabilities",
-    "score_corpus",
-    "weighted_metrics",
-    "accuracy_percent",
-    "per_assignee_metrics",
-    "confusion_matrix",
-    "misrouted_training_rows",
-    "fit_label_order",
-    "LABEL",
-    "PREDICTION",
-]
