@@ -156,17 +156,31 @@ def conflicting_labels(labeled: DataFrame, stopwords: list[str]) -> DataFrame:
     )
 
 
-def top_terms(training: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent non-empty tokens of each label, ranked without gaps."""
+def top_terms(training: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
+    """The ``k`` most frequent non-empty tokens of each label, ranked without gaps.
+
+    Counting is a partial aggregation. Ranking is done in two exact stages so a label
+    holding a large share of the corpus is not sorted in one task: first within
+    (label, hash of term) sub-groups, keeping ``k`` each, then over those survivors;
+    the overall top ``k`` of a label is always among its sub-groups' top ``k``.
+    """
     counts = (
         training.select("assignee", F.explode("_words").alias("term"))
         .where(F.col("term") != "")
         .groupBy("assignee", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    w = Window.partitionBy("assignee").orderBy(F.col("n").desc(), F.col("term").asc())
+    order = (F.col("n").desc(), F.col("term").asc())
+    salt = F.pmod(F.xxhash64("term"), F.lit(salt_buckets))
+    first = Window.partitionBy("assignee", "_salt").orderBy(*order)
+    survivors = (
+        counts.withColumn("_salt", salt)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+    )
+    w = Window.partitionBy("assignee").orderBy(*order)
     return (
-        counts.withColumn("rank", F.row_number().over(w))
+        survivors.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("assignee", F.col("rank").cast("int"), "term", "n")
     )
