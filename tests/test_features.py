@@ -7,7 +7,7 @@ from deskroute.operators.features import hashed_tf, token_buckets
 from deskroute.plans import corpus_jobs, naive_bayes_jobs
 from deskroute.sources.tables import read_table
 
-from reference import bucket, clean
+from plain_rules import bucket, clean
 
 
 def test_bucket_checks(spark):

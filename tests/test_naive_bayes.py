@@ -50,7 +50,7 @@ def test_golden_routing(spark, tiny_router):
 
 def test_parameters_closed_form(spark, tiny_router):
     """log prior ln((n_k+1)/(N+K)); log likelihood ln((S_kj+1)/(T_k+V)) over TF-IDF sums."""
-    from reference import bucket
+    from plain_rules import bucket
 
     n = len(CORPUS)
     df = {}

@@ -5,10 +5,10 @@ from deskroute.functions.text import clean, normalize, raw_tokens, remove_stopwo
 from deskroute.plans import text_jobs
 from deskroute.sources.tables import read_table
 
-from reference import clean as ref_clean
-from reference import normalize as ref_normalize
-from reference import remove_stopwords as ref_remove
-from reference import tokenize as ref_tokenize
+from plain_rules import clean as ref_clean
+from plain_rules import normalize as ref_normalize
+from plain_rules import remove_stopwords as ref_remove
+from plain_rules import tokenize as ref_tokenize
 
 GOLDEN_STOPWORDS = ["mohon", "pak", "di", "yang", "dan", "dua", "br"]
 # (input, normalised, cleaned); made-up complaint snippets for the test.
