@@ -14,6 +14,7 @@ The pipeline is self-contained: saving it keeps the stop list and label order, a
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -177,6 +178,23 @@ def winner_confidence(algorithm: str) -> Column:
     return element(PROBABILITY, F.col(PREDICTION))
 
 
+# Iterative learners run one Spark job per pass (logistic regression: a pass per
+# optimiser step, per class for one-vs-rest), so tiny partitions only add task overhead.
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def sized_for_fitting(training: DataFrame, rows: int) -> DataFrame:
+    """Merge partitions (without a shuffle) down to about 100k rows each.
+
+    Large corpora keep their partitioning; a small one stops paying per-task costs on
+    every optimiser pass.
+    """
+    target = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    if target < training.rdd.getNumPartitions():
+        return training.coalesce(target)
+    return training
+
+
 def fit_router(
     training: DataFrame,
     algorithm: str = "naive-bayes",
@@ -193,6 +211,7 @@ def fit_router(
     s = settings or LearnerSettings()
     order = label_order if label_order is not None else fit_label_order(training)
     labels = [label for label, _ in order]
+    training = sized_for_fitting(training, sum(n for _, n in order))
     indexer = StringIndexerModel.from_labels(
         labels, inputCol="assignee", outputCol=LABEL, handleInvalid="error"
     )
