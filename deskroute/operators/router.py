@@ -17,6 +17,9 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
-from deskroute.functions.vectors import as_array, element
+from deskroute.functions.vectors import element, vector_entries
 from deskroute.operators.corpus import fit_label_order
 
 WORDS, TF, FEATURES, LABEL = "_words", "_tf", "_features", "_label"
@@ -149,6 +152,10 @@ class Router:
     def idf_model(self):
         return self.model.stages[2]
 
+    def margins(self) -> Column:
+        """Per-class margins ``b_k + w_k . x`` of a one-vs-rest router, as ``array<double>``."""
+        return F.col(RAW)
+
     def score(self, tickets: DataFrame, from_words: bool = False) -> DataFrame:
         """Add the predicted assignee (``_predicted``) and its confidence (``_confidence``).
 
@@ -161,17 +168,68 @@ class Router:
 
     def transform(self, tickets: DataFrame) -> DataFrame:
         """Run the pipeline; columns the pipeline itself adds are replaced, not duplicated."""
-        return self.model.transform(tickets.drop(*INTERNAL_COLUMNS))
+        rows = tickets.drop(*INTERNAL_COLUMNS)
+        if self.algorithm == "one-vs-rest":
+            return self._one_vs_rest(self.model.stages[0].transform(rows))
+        return self.model.transform(rows)
 
     def transform_words(self, rows: DataFrame) -> DataFrame:
         """Run every stage after the cleaner on rows that already hold tokens in ``_words``."""
-        rest = PipelineModel(stages=self.model.stages[1:])
-        return rest.transform(rows.drop(*[c for c in INTERNAL_COLUMNS if c != WORDS]))
+        rows = rows.drop(*[c for c in INTERNAL_COLUMNS if c != WORDS])
+        if self.algorithm == "one-vs-rest":
+            return self._one_vs_rest(rows)
+        return PipelineModel(stages=self.model.stages[1:]).transform(rows)
+
+    def _one_vs_rest(self, rows: DataFrame) -> DataFrame:
+        """Score every class's binary model in one pass over each row's sparse features.
+
+        The fitted one-vs-rest model applies its K binary models one projection at a
+        time; here their weights form one K x buckets matrix, shared with the tasks as a
+        broadcast variable, and an Arrow-batched function computes all K margins from
+        each row's stored entries. The largest margin wins, ties to the lower class.
+        """
+        feats = PipelineModel(stages=self.model.stages[1:3]).transform(rows)
+        score = margin_function(feats.sparkSession, self.learner_model)
+        entries = vector_entries(FEATURES, "i", "v")
+        out = feats.withColumn(RAW, score(entries["i"], entries["v"]))
+        best = F.array_position(F.col(RAW), F.array_max(F.col(RAW))) - 1
+        labels = F.array(*[F.lit(x) for x in self.labels])
+        return out.withColumn(PREDICTION, best.cast("double")).withColumn(
+            PREDICTED, F.element_at(labels, best.cast("int") + 1)
+        )
+
+
+def margin_function(spark, ovr_model, chunk_rows: int = 1024):
+    """A pandas UDF ``(indices, values) -> margins`` for a fitted one-vs-rest model."""
+    weights = np.vstack([m.coefficients.toArray() for m in ovr_model.models]).T.copy()
+    intercepts = np.array([m.intercept for m in ovr_model.models])
+    shared = spark.sparkContext.broadcast((weights, intercepts))
+
+    @F.pandas_udf("array<double>")
+    def margins(indices: pd.Series, values: pd.Series) -> pd.Series:
+        w, b = shared.value
+        out = []
+        for start in range(0, len(indices), chunk_rows):
+            idx_part = indices.iloc[start : start + chunk_rows]
+            val_part = values.iloc[start : start + chunk_rows]
+            lengths = np.array([len(x) for x in idx_part], dtype=np.int64)
+            block = np.tile(b, (len(lengths), 1))
+            if lengths.sum() > 0:
+                idx = np.concatenate([np.asarray(x, dtype=np.int64) for x in idx_part])
+                val = np.concatenate([np.asarray(x, dtype=np.float64) for x in val_part])
+                contrib = w[idx] * val[:, None]
+                nonempty = lengths > 0
+                starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nonempty]
+                block[nonempty] += np.add.reduceat(contrib, starts, axis=0)
+            out.extend(block.tolist())
+        return pd.Series(out)
+
+    return margins
 
 
 def winner_confidence(algorithm: str) -> Column:
     if algorithm == "one-vs-rest":
-        margins = as_array(RAW)
+        margins = F.col(RAW)
         logistic = F.transform(margins, lambda m: 1.0 / (1.0 + F.exp(-m)))
         total = F.aggregate(logistic, F.lit(0.0), lambda acc, x: acc + x)
         return F.element_at(logistic, F.col(PREDICTION).cast("int") + 1) / total

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deskroute import ALGORITHMS, DEFAULT_ALGORITHM
-from deskroute.functions.vectors import as_array
 from deskroute.operators import metrics
 from deskroute.operators.corpus import training_rows
 from deskroute.operators.crossval import cross_validate as run_cross_validation
@@ -25,7 +24,6 @@ from deskroute.operators.router import (
     CONFIDENCE,
     PREDICTED,
     PREDICTION,
-    RAW,
     LearnerSettings,
     Router,
     check_algorithm,
@@ -223,7 +221,7 @@ def one_vs_rest_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, assignee, probability, margin) for open tickets under the one-vs-rest router."""
     router, _, _ = _fit_and_store(spark, tables_dir, "one-vs-rest")
     scored = router.score(inputs.open_tickets(spark, tables_dir))
-    margin = F.element_at(as_array(RAW), F.col(PREDICTION).cast("int") + 1)
+    margin = F.element_at(router.margins(), F.col(PREDICTION).cast("int") + 1)
     return scored.select(
         "id", F.col(PREDICTED).alias("assignee"), F.col(CONFIDENCE).alias("probability"), margin.alias("margin")
     )

@@ -73,3 +73,18 @@ def test_resolve_requests(spark):
         5: ("decision-tree", None, False),
         6: ("decision-tree", None, False),
     }
+
+
+def test_one_vs_rest_margins_match_mllib(spark, small):
+    from deskroute.functions.vectors import as_array
+
+    router = fit_from_tables(spark, small, "one-vs-rest").router
+    tickets = read_table(spark, small, "open_ticket")
+    ours = {r.id: (r._predicted, r._raw, r._confidence) for r in router.score(tickets).collect()}
+    mllib = router.model.transform(tickets).select("id", "_predicted", as_array("_raw").alias("m")).collect()
+    assert len(ours) == len(mllib)
+    for r in mllib:
+        predicted, margins, confidence = ours[r.id]
+        assert predicted == r._predicted
+        assert max(abs(a - b) for a, b in zip(margins, r.m)) < 1e-9
+        assert 1.0 / len(router.labels) - 1e-12 <= confidence <= 1.0
