@@ -57,3 +57,14 @@ def test_replayed_batch_keeps_its_versions(spark, small):
     handler(batch, 1)
     later = {r.model_version for r in spark.read.parquet(f"{work}/out/batch=1").collect()}
     assert later == {2}
+
+
+def test_tickets_before_any_model_pass_or_drop(spark, small):
+    work = run_dir(spark, "missing_model_test")
+    store = ModelStore(spark, f"{work}/models")
+    batch = read_table(spark, small, "ticket_message").dropDuplicates(["message_id"])
+    SwappingRouter(store, f"{work}/pass", f"{work}/s1")(batch, 0)
+    passed = spark.read.parquet(f"{work}/pass/batch=0").collect()
+    assert passed and all(r.probability == 0.0 and r.model_version is None for r in passed)
+    SwappingRouter(store, f"{work}/drop", f"{work}/s2", on_missing_model="drop")(batch, 0)
+    assert spark.read.parquet(f"{work}/drop/batch=0").count() == 0
