@@ -70,40 +70,46 @@ def label_index_frame(spark: SparkSession, order: list[tuple[str, int]]) -> Data
 def corpus_audit(labeled: DataFrame, stopwords: list[str]) -> DataFrame:
     """One-row profile of a labelled table before a build.
 
-    Counts are gathered in one aggregation pass plus a distinct-row pass and a label
-    pass; each is a partial (map-side) aggregate before its shuffle.
+    The table is grouped once by all of its columns, giving each distinct row with its
+    number of copies (a partial aggregation, so even a very large group of copies
+    collapses before the shuffle). Every row count is a copy-weighted sum over those
+    rows and the cleaner runs once per distinct row. Label counts come from a second,
+    narrow pass: a per-assignee count combined map-side, so only one full-row shuffle
+    happens.
     """
-    cleaned = clean("description", stopwords)
-    base = labeled.agg(
-        F.count(F.lit(1)).alias("rows_total"),
-        F.count_if(F.col("assignee").isNull()).alias("rows_unlabelled"),
-        F.count_if(F.col("assignee") == "").alias("rows_empty_label"),
-        F.count_if(F.col("description").isNull()).alias("rows_null_description"),
-        F.count_if(F.col("assignee").isNotNull() & (cleaned == "")).alias("rows_empty_after_clean"),
+    copies = labeled.groupBy(*labeled.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    labelled = F.col("assignee").isNotNull()
+
+    def weighted(cond):
+        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
+
+    base = copies.agg(
+        F.sum(n).alias("rows_total"),
+        weighted(F.col("assignee").isNull()).alias("rows_unlabelled"),
+        weighted(F.col("assignee") == "").alias("rows_empty_label"),
+        weighted(F.col("description").isNull()).alias("rows_null_description"),
+        weighted(labelled & (clean("description", stopwords) == "")).alias("rows_empty_after_clean"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.col("id")).alias("distinct_ids"),
     )
-    distinct_rows = labeled.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     labels = (
-        label_counts(labeled.where(F.col("assignee").isNotNull()))
+        label_counts(labeled.where(labelled))
         .agg(
             F.count(F.lit(1)).alias("labels"),
             F.max("n_rows").alias("majority_rows"),
             F.sum("n_rows").alias("training_rows"),
         )
     )
-    # Three one-row aggregates side by side, matched on a constant key.
-    out = (
-        base.withColumn("_k", F.lit(1))
-        .join(distinct_rows.withColumn("_k", F.lit(1)), "_k")
-        .join(labels.withColumn("_k", F.lit(1)), "_k")
-    )
+    # Two one-row aggregates side by side, matched on a constant key.
+    out = base.withColumn("_k", F.lit(1)).join(labels.withColumn("_k", F.lit(1)), "_k")
     return out.select(
-        "rows_total",
-        "rows_unlabelled",
-        "rows_empty_label",
-        "rows_null_description",
-        "rows_empty_after_clean",
-        (F.col("rows_total") - F.col("distinct_rows")).alias("repeated_rows"),
+        F.col("rows_total").cast("bigint").alias("rows_total"),
+        F.col("rows_unlabelled").cast("bigint").alias("rows_unlabelled"),
+        F.col("rows_empty_label").cast("bigint").alias("rows_empty_label"),
+        F.col("rows_null_description").cast("bigint").alias("rows_null_description"),
+        F.col("rows_empty_after_clean").cast("bigint").alias("rows_empty_after_clean"),
+        (F.col("rows_total") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
         "distinct_ids",
         F.coalesce(F.col("labels"), F.lit(0)).cast("bigint").alias("labels"),
         F.try_divide(F.col("majority_rows").cast("double"), F.col("training_rows")).alias("majority_share"),
