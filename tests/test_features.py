@@ -88,3 +88,23 @@ def test_training_rows_drop_unlabelled(spark, data_dir):
     labeled = read_table(spark, folder, "labeled_ticket")
     rows = training_rows(labeled, [])
     assert rows.count() == labeled.where(F.col("assignee").isNotNull()).count()
+
+
+def test_corpus_audit_matches_brute_force(spark, small, data_dir):
+    for folder in (small, f"{data_dir}/odd"):
+        stops = [r.word for r in read_table(spark, folder, "stopword").collect() if r.word]
+        rows = [tuple(r) for r in read_table(spark, folder, "labeled_ticket").select(
+            "id", "reporter", "assignee", "assignee_name", "created_at", "closed_at", "status",
+            "priority", "title", "description", "resolution").collect()]
+        labelled = [r for r in rows if r[2] is not None]
+        counts = Counter(r[2] for r in labelled)
+        got = corpus_jobs.training_corpus_audit(spark, folder).first()
+        assert got.rows_total == len(rows)
+        assert got.rows_unlabelled == len(rows) - len(labelled)
+        assert got.rows_empty_label == sum(1 for r in rows if r[2] == "")
+        assert got.rows_null_description == sum(1 for r in rows if r[9] is None)
+        assert got.rows_empty_after_clean == sum(1 for r in labelled if clean(r[9], stops) == "")
+        assert got.repeated_rows == len(rows) - len(set(rows))
+        assert got.distinct_ids == len({r[0] for r in rows})
+        assert got.labels == len(counts)
+        assert abs(got.majority_share - max(counts.values()) / len(labelled)) < 1e-12
