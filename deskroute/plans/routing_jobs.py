@@ -76,12 +76,7 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted metrics, accuracy percent and pair count on held-out labelled tickets."""
     pairs = route_holdout_slice(spark, tables_dir).where(F.col("true_assignee").isNotNull())
     conf = metrics.confusion(pairs, "true_assignee", "assignee")
-    weighted = metrics.weighted(conf)
-    acc = weighted.where(F.col("metric") == "accuracy").select(
-        F.lit("accuracy_percent").alias("metric"), (F.col("value") * 100.0).alias("value")
-    )
-    n = conf.agg(F.lit("pairs").alias("metric"), F.sum("rows").cast("double").alias("value"))
-    return weighted.unionByName(acc).unionByName(n)
+    return metrics.weighted(conf, extras=True)
 
 
 def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
