@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
-from deskroute.functions.vectors import element, vector_entries
+from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
 
 WORDS, TF, FEATURES, LABEL = "_words", "_tf", "_features", "_label"
@@ -188,6 +188,11 @@ class Router:
         broadcast variable, and an Arrow-batched function computes all K margins from
         each row's stored entries. The largest margin wins, ties to the lower class.
         """
+        if len(self.learner_model.models) * self.num_features > MAX_BROADCAST_WEIGHTS:
+            # Too many classes to share one weight matrix: MLlib's per-class transform.
+            return PipelineModel(stages=self.model.stages[1:]).transform(rows).withColumn(
+                RAW, as_array(RAW)
+            )
         feats = PipelineModel(stages=self.model.stages[1:3]).transform(rows)
         score = margin_function(feats.sparkSession, self.learner_model)
         entries = vector_entries(FEATURES, "i", "v")
@@ -236,6 +241,10 @@ def winner_confidence(algorithm: str) -> Column:
     return element(PROBABILITY, F.col(PREDICTION))
 
 
+# The one-vs-rest weight matrix (classes x buckets doubles) is broadcast only up to this
+# many entries (about 800 MB).
+MAX_BROADCAST_WEIGHTS = 100_000_000
+
 # Iterative learners run one Spark job per pass (logistic regression: a pass per
 # optimiser step, per class for one-vs-rest), so tiny partitions only add task overhead.
 ROWS_PER_FIT_PARTITION = 100_000
