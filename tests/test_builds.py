@@ -88,3 +88,15 @@ def test_one_vs_rest_margins_match_mllib(spark, small):
         assert predicted == r._predicted
         assert max(abs(a - b) for a, b in zip(margins, r.m)) < 1e-9
         assert 1.0 / len(router.labels) - 1e-12 <= confidence <= 1.0
+
+
+def test_scan_requires_training_columns(spark, small):
+    from deskroute.sources.tables import scan_tickets
+
+    target = f"{run_dir(spark, 'missing_column_test')}/t"
+    read_table(spark, small, "labeled_ticket").drop("assignee").write.parquet(target)
+    with pytest.raises(ValueError, match="assignee"):
+        scan_tickets(spark, target)
+    full = scan_tickets(spark, f"{small}/labeled_ticket.parquet")
+    assert full.count() == read_table(spark, small, "labeled_ticket").count()
+    assert full.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
