@@ -100,3 +100,14 @@ def test_scan_requires_training_columns(spark, small):
     full = scan_tickets(spark, f"{small}/labeled_ticket.parquet")
     assert full.count() == read_table(spark, small, "labeled_ticket").count()
     assert full.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_route_with_stored_tree_router(spark, small):
+    first = builds.route_tickets_any_algorithm(spark, small, "decision-tree")
+    labels = set(fit_from_tables(spark, small, "decision-tree").router.labels)
+    rows = first.collect()
+    assert len(rows) == read_table(spark, small, "open_ticket").count()
+    assert all(r.assignee in labels and 1.0 / len(labels) - 1e-12 <= r.probability <= 1.0 for r in rows)
+    again = builds.route_tickets_any_algorithm(spark, small, "decision-tree").collect()
+    strip = lambda rs: sorted((r.id, r.assignee, r.probability) for r in rs)
+    assert strip(rows) == strip(again)
