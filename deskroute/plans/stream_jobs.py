@@ -37,7 +37,8 @@ FROM (SELECT message_id, first(kind) AS kind, first(body) AS body, count(*) AS c
 
 
 def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, tables_dir.rstrip("/"), f"{MESSAGES}.parquet")
+    # A stream reads folders or patterns. This one matches the table as a single file and as a folder of part files.
+    return read_messages(spark, f"{tables_dir.rstrip('/')}/{MESSAGES}.parque[t]")
 
 
 def ticket_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def stopword_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("tok").alias("tokens_removed"), F.sum("row").alias("rows_with"))
     )
-    can_match = F.col("word").rlike("^[a-z]+$")
+    can_match = F.col("word").rlike(r"^[a-z]+\z")
     return entries.join(counts, "word", "left").select(
         "word",
         "copies",

@@ -21,17 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch frame read as too few partitions over the cluster's cores.
+# A file with a single row group is one split; fewer splits than this are dealt out again.
+MIN_PARTITIONS = 8
 
-    A large table arrives as many file splits and is left alone; a small file with a
-    single row group would otherwise run every per-row step in one task.
+
+def spread(df: DataFrame, min_partitions: int = MIN_PARTITIONS) -> DataFrame:
+    """Deal a frame read as fewer than ``min_partitions`` file splits out to that many.
+
+    The default only concerns small files, on any cluster; larger tables keep their splits.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
 
 
 def conform_tickets(df: DataFrame, required: tuple[str, ...] = ("description", "assignee")) -> DataFrame:
@@ -51,7 +50,7 @@ def conform_tickets(df: DataFrame, required: tuple[str, ...] = ("description", "
     return df.select(*cols)
 
 
-def scan_tickets(spark: SparkSession, path: str, *, min_partitions: int | None = None) -> DataFrame:
+def scan_tickets(spark: SparkSession, path: str, *, min_partitions: int = MIN_PARTITIONS) -> DataFrame:
     """Read a Parquet ticket table with its declared schema, split across tasks."""
     return spread(conform_tickets(spark.read.parquet(path)), min_partitions)
 

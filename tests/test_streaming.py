@@ -10,7 +10,7 @@ from deskroute.session import run_dir
 from deskroute.sources.messages import decode_tickets
 from deskroute.sources.tables import read_table
 from deskroute.streaming.sink import run_to_end, write_exactly_once
-from deskroute.streaming.source import ticket_stream
+from deskroute.streaming.source import read_messages, ticket_stream
 
 
 def test_stream_decodes_once_per_message(spark, small):
@@ -36,6 +36,8 @@ def test_decoding_rules(spark):
         (5, "newticket", '{"id": 9}'),
         (6, "NewTicket", None),
         (7, "NewTicket", "[1, 2]"),
+        (8, "NewTicket", '{"id": 9} xyz'),
+        (9, "NewTicket", '{"id": 9}, {"id": 10}'),
     ]
     df = spark.createDataFrame(rows, "message_id long, kind string, body string").withColumn(
         "received_at", F.to_timestamp(F.lit("2024-03-01 00:00:00"))
@@ -93,3 +95,17 @@ def test_version_asof_never_decreases(spark, small):
             assert r.model_version == best[1]
     total = sum(r.tickets for r in stream_jobs.tickets_per_model_version(spark, small).collect())
     assert total == len(rows)
+
+
+def test_late_messages_in_a_folder_of_files_all_arrive(spark, tmp_path):
+    # Made-up heartbeats and tickets: each file's messages are three days older than the last's.
+    for number, day in enumerate(("2024-03-09", "2024-03-06", "2024-03-03")):
+        rows = [(number, "NewTicket", "{}"), (number, "NewTicket", "{}"), (100 + number, "Heartbeat", None)]
+        part = spark.createDataFrame(rows, "message_id long, kind string, body string")
+        part.withColumn("received_at", F.to_timestamp(F.lit(day))).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/ticket_message.parquet"
+        )
+    source = read_messages(spark, f"{tmp_path}/ticket_message.parque[t]", max_files_per_trigger=1)
+    run_to_end(write_exactly_once(ticket_stream(source), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert sorted(r.message_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [0, 1, 2]
+    assert stream_jobs.ticket_stream_source(spark, str(tmp_path)).count() == 3
