@@ -6,17 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_entries(col: str, index_name: str = "bucket", value_name: str = "value") -> Column:
     """Non-zero entries of a vector column as ``array<struct<index, value>>``.
 
-    The vector's storage struct is read through its JSON form, which stays in the JVM
-    and costs time proportional to the stored entries, so a 10,000-wide sparse vector
+    The entries are read from the vector's storage struct, so a 10,000-wide sparse vector
     with a few dozen entries is never expanded to its full width.
     """
-    v = F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), _VECTOR_STRUCT)["v"]
+    v = F.unwrap_udt(F.col(col))
     indices = F.when(v["type"] == 0, v["indices"]).otherwise(
         F.sequence(F.lit(0), v["size"] - 1)
     )

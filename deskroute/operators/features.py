@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,14 +48,6 @@ def idf_table(spark: SparkSession, router: Router) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def fit_idf(frame: DataFrame, num_features: int = NUM_BUCKETS):
-    """Fit hashing plus IDF on rows with ``_words``; returns the ``IDFModel``."""
-    tf = HashingTF(numFeatures=num_features, inputCol=WORDS, outputCol=TF).transform(
-        frame.select(WORDS)
-    )
-    return IDF(minDocFreq=0, inputCol=TF, outputCol="_w").fit(tf)
-
-
 def tf_idf(frame: DataFrame, router: Router, key: str = "id") -> DataFrame:
     """(key, bucket, weight): a row's bucket counts times the router's IDF."""
     feats = router.model.stages[1].transform(frame.select(key, WORDS))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
+from deskroute.session import cached
 from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
 
@@ -66,13 +67,13 @@ class LearnerSettings:
     parallelism: int = 8
 
     def describe(self, algorithm: str) -> str:
-        if algorithm == "naive-bayes":
-            return f"num_features={self.num_features},smoothing={self.smoothing}"
-        if algorithm == "decision-tree":
-            return f"num_features={self.num_features},max_depth={self.max_depth}"
-        if algorithm == "random-forest":
-            return f"num_features={self.num_features},num_trees={self.num_trees},max_depth={self.max_depth}"
-        return f"num_features={self.num_features},max_iter={self.max_iter}"
+        names = {
+            "naive-bayes": ("smoothing",),
+            "decision-tree": ("max_depth", "max_bins", "seed"),
+            "random-forest": ("num_trees", "max_depth", "max_bins", "seed"),
+            "one-vs-rest": ("max_iter", "tol"),
+        }[algorithm]
+        return ",".join(f"{name}={getattr(self, name)}" for name in ("num_features", *names))
 
 
 def make_learner(algorithm: str, s: LearnerSettings):
@@ -245,21 +246,21 @@ def winner_confidence(algorithm: str) -> Column:
 # many entries (about 800 MB).
 MAX_BROADCAST_WEIGHTS = 100_000_000
 
-# Iterative learners run one Spark job per pass (logistic regression: a pass per
-# optimiser step, per class for one-vs-rest), so tiny partitions only add task overhead.
+# Iterative learners run one Spark job per pass, so tiny partitions only add task overhead.
 ROWS_PER_FIT_PARTITION = 100_000
+MIN_FIT_PARTITIONS = 8
 
 
-def sized_for_fitting(training: DataFrame, rows: int) -> DataFrame:
-    """Merge partitions (without a shuffle) down to about 100k rows each.
+def placed_for_fitting(training: DataFrame, rows: int) -> DataFrame:
+    """Place and order training rows by their content alone.
 
-    Large corpora keep their partitioning; a small one stops paying per-task costs on
-    every optimiser pass.
+    Random forests draw their samples by partition and position. With places that depend on
+    the rows only, a fit gives the same model on any cluster and for any file layout.
     """
-    target = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
-    if target < training.rdd.getNumPartitions():
-        return training.coalesce(target)
-    return training
+    place = F.xxhash64("assignee", WORDS)
+    count = max(MIN_FIT_PARTITIONS, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    placed = training.select("assignee", WORDS, place.alias("_place"))
+    return placed.repartition(count, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_router(
@@ -278,7 +279,6 @@ def fit_router(
     s = settings or LearnerSettings()
     order = label_order if label_order is not None else fit_label_order(training)
     labels = [label for label, _ in order]
-    training = sized_for_fitting(training, sum(n for _, n in order))
     indexer = StringIndexerModel.from_labels(
         labels, inputCol="assignee", outputCol=LABEL, handleInvalid="error"
     )
@@ -289,7 +289,8 @@ def fit_router(
         make_learner(algorithm, s),
         IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=labels),
     ]
-    fitted = Pipeline(stages=stages).fit(training.select("assignee", WORDS))
+    with cached(placed_for_fitting(training, sum(n for _, n in order))) as rows:
+        fitted = Pipeline(stages=stages).fit(rows)
     words = list(stopwords or [])
     serving = PipelineModel(stages=[cleaning_stage(words), *fitted.stages[1:]])
     return Router(serving, algorithm, labels, words, s.num_features, None, [n for _, n in order])

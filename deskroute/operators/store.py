@@ -130,18 +130,6 @@ class ModelStore:
             return None
         return self.load_path(hit.path, hit.algorithm, int(hit.version))
 
-    def register_copy(self, rel_path: str, algorithm: str, build_id: int | None = None,
-                      published_at: dt.datetime | None = None) -> int:
-        """Register a new published version whose files are an already stored model's.
-
-        Used when a build reproduces a stored model exactly (same algorithm, corpus,
-        stop list and seed): the version gets its own release row, the files are shared.
-        """
-        version = self.next_version()
-        when = published_at or dt.datetime.now(dt.timezone.utc)
-        self._append(version, algorithm, build_id, rel_path, when, when)
-        return version
-
     def current_version(self, at: dt.datetime | None = None) -> int | None:
         """The published version in force at ``at`` (default now)."""
         rel = self.releases().where(F.col("published_at").isNotNull())

@@ -16,6 +16,7 @@ from deskroute.operators.routing import class_probabilities as class_probability
 from deskroute.operators.routing import predictions
 from deskroute.functions.text import clean_tokens
 from deskroute.plans import inputs
+from deskroute.plans.builds import default_store
 from deskroute.plans.models import fit_from_tables
 
 
@@ -43,8 +44,14 @@ def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(assignee, label_index, bucket, log_prior, log_likelihood) of the fitted router."""
-    return naive_bayes_parameters(spark, fit_from_tables(spark, tables_dir).router)
+    """(assignee, label_index, bucket, log_prior, log_likelihood) of the fitted router.
+
+    The router is stored as a new version, with its label order and stop list, but not
+    published: routing goes on with the model in force.
+    """
+    router = fit_from_tables(spark, tables_dir).router
+    default_store(spark).save(router, publish=False)
+    return naive_bayes_parameters(spark, router)
 
 
 def train_naive_bayes_raw_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,14 +20,6 @@ TICKET_SCHEMA = T.StructType(
     ]
 )
 TICKET_COLUMNS = [f.name for f in TICKET_SCHEMA.fields]
-TICKET_TEXT_FIELDS = [
-    f.name for f in TICKET_SCHEMA.fields if isinstance(f.dataType, T.StringType)
-]
-
-# Columns a routed ticket carries: the ticket, the winning probability and the model
-# version that produced it.
-ROUTED_COLUMNS = TICKET_COLUMNS + ["probability", "model_version"]
-
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.LongType()),
@@ -37,15 +29,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-BUILD_REQUEST_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("sent_at", T.TimestampType()),
-    ]
-)
-
 RELEASE_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
