@@ -41,8 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = docs.withColumn("encoded", bpe.encoded_column(spark, path, F.col("text")))
-    return encoded.select("doc_id", "lang", "source", F.size("encoded.ids").alias("n_tokens"), "encoded.ids", "encoded.decoded")
+    return bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), path)
 
 
 STAGES = [

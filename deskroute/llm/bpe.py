@@ -15,11 +15,16 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-#: Fragments whose ids a worker keeps; when full, it starts over.
-CACHED_FRAGMENTS = 1 << 18
+#: Words whose ids a worker keeps; when full, it starts over.
+CACHED_PARTS = 1 << 18
+#: Texts encoded at a time, which bounds the memory for results.
+TEXTS_AT_A_TIME = 256
+_NO_MERGE = 1 << 62
+_SPACES = regex.compile(r"\s+")
 
 
 def byte_characters() -> list[str]:
@@ -39,94 +44,93 @@ class FragmentEncoder:
         vocabulary: dict[str, int] = model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.merges = {
-            (vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)
+            # One number for rank and merged token, which sorts by rank.
+            (vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b] for rank, (a, b) in enumerate(merges)
         }
         characters = byte_characters()
         self.inner = [vocabulary[c] for c in characters]
         self.last = [vocabulary[c + self.end] for c in characters]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
+        named = {i: t for t, i in (vocabulary | self.special).items()}
+        self.tokens = [named.get(i, "") for i in range(max(named) + 1)]
         self.special_pattern = (
             regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
             if self.special
             else None
         )
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pieces = regex.compile(split).findall
+        self.words = regex.compile(split).findall
 
         # Byte pairs that stand inside some token; every other pair is a certain cut.
         codes = {c: b for b, c in enumerate(characters)}
-        self.joined = np.zeros((256, 256), dtype=bool)
+        self.joined: set[tuple[int, int]] = set()
         for token in vocabulary:
             inside = [codes[c] for c in (token[: -len(self.end)] if self.end and token.endswith(self.end) else token)]
-            self.joined[inside[:-1], inside[1:]] = True
+            self.joined.update(zip(inside, inside[1:]))
         self.known: dict[str, bytes] = {}
-        self.known_fragments: dict[tuple[bytes, bool], list[int]] = {}
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to a fragment's symbols: best rank first, leftmost among equals."""
-        after = [*range(1, len(ids)), -1]
-        before = list(range(-1, len(ids) - 1))
-        queue = [
-            (found[0], at, pair, found[1])
-            for at, pair in enumerate(zip(ids, ids[1:]))
-            if (found := self.merges.get(pair))
-        ]
+        if len(ids) > 64:
+            return self._merge_long(ids)
+        merge_of = self.merges.get
+        ranks = [merge_of(pair, _NO_MERGE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != _NO_MERGE:
+            at = ranks.index(best)
+            ids[at : at + 2] = (best & 0xFFFFFFFF,)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = merge_of((ids[at - 1], ids[at]), _NO_MERGE)
+            if at < len(ranks):
+                ranks[at] = merge_of((ids[at], ids[at + 1]), _NO_MERGE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue of possible merges, whose time hardly grows with the length."""
+        after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
+        queue = [(self.merges[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(queue)
         while queue:
-            _, at, pair, merged = heapq.heappop(queue)
+            best, at, pair = heapq.heappop(queue)
             right = after[at]
             if right < 0 or (ids[at], ids[right]) != pair:
                 continue  # one of the two has been merged meanwhile
-            ids[at], ids[right] = merged, -1
+            ids[at], ids[right] = best & 0xFFFFFFFF, -1
             after[at] = after[right]
             if after[right] >= 0:
                 before[after[right]] = at
             after[right] = -1
             for left in (before[at], at):
-                if left >= 0 and after[left] >= 0:
-                    pair = ids[left], ids[after[left]]
-                    if found := self.merges.get(pair):
-                        heapq.heappush(queue, (found[0], left, pair, found[1]))
+                if left >= 0 and after[left] >= 0 and (pair := (ids[left], ids[after[left]])) in self.merges:
+                    heapq.heappush(queue, (self.merges[pair], left, pair))
         return [i for i in ids if i >= 0]
 
-    def fragment_ids(self, fragment: bytes, ends_word: bool) -> list[int]:
-        key = fragment, ends_word
-        if (found := self.known_fragments.get(key)) is None:
-            ids = [self.inner[b] for b in fragment]
-            if ends_word:
-                ids[-1] = self.last[fragment[-1]]
-            found = self.merge(ids)
-            if len(self.known_fragments) >= CACHED_FRAGMENTS:
-                self.known_fragments.clear()
-            self.known_fragments[key] = found
-        return found
-
-    def piece_ids(self, piece: str) -> list[int]:
+    def word_ids(self, word: str) -> list[int]:
         """Ids of one word: cut at every forced boundary, encode each fragment, join the ids."""
-        data = piece.encode()
-        codes = np.frombuffer(data, dtype=np.uint8)
-        cuts = [*(np.flatnonzero(~self.joined[codes[:-1], codes[1:]]) + 1).tolist(), len(data)]
+        data = word.encode()
+        symbols = [self.inner[b] for b in data]
+        symbols[-1] = self.last[data[-1]]
         ids, start = [], 0
-        for cut in cuts:
-            ids += self.fragment_ids(data[start:cut], cut == len(data))
-            start = cut
-        return ids
-
-    def _packed(self, piece: str) -> bytes:
-        packed = np.array(self.piece_ids(piece), dtype="<u4").tobytes()
-        if len(self.known) >= CACHED_FRAGMENTS:
-            self.known.clear()
-        if len(piece) < 64:
-            self.known[piece] = packed
+        for cut, pair in enumerate(zip(data, data[1:]), 1):
+            if pair not in self.joined:
+                ids += self.merge(symbols[start:cut])
+                start = cut
+        return ids + self.merge(symbols[start:])
+
+    def _packed(self, part: str) -> bytes:
+        """Packed ids of a run of characters without white space, kept for the next time if short."""
+        packed = np.array([i for word in self.words(part) for i in self.word_ids(word)], dtype="<u4").tobytes()
+        if len(part) < 64:
+            if len(self.known) >= CACHED_PARTS:
+                self.known.clear()
+            self.known[part] = packed
         return packed
 
     def _plain(self, text: str) -> bytes:
-        text = regex.sub(r"\s+", " ", unicodedata.normalize("NFC", text))
         # Lower-casing goes letter by letter: a capital sigma at a word's end isn't special.
-        pieces = self.pieces(text.replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         known = self.known.get
-        return b"".join([known(p) or self._packed(p) for p in pieces])
+        return b"".join([known(part) or self._packed(part) for part in _SPACES.split(text)])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; null counts as empty. Special tokens' strings are kept whole."""
@@ -139,9 +143,9 @@ class FragmentEncoder:
             return np.frombuffer(b"".join(parts), dtype="<u4")
         return np.frombuffer(self._plain(text), dtype="<u4")
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The ids' tokens with one space between, which is how such files without a decoder decode."""
-        return " ".join([self.tokens[i] for i in np.asarray(ids).tolist()])
+        return " ".join([self.tokens[i] for i in ids.tolist()])
 
 
 @lru_cache(maxsize=2)
@@ -150,27 +154,36 @@ def _encoder(file_name: str) -> FragmentEncoder:
         return FragmentEncoder(file.read())
 
 
-def encoded_column(spark: SparkSession, tokenizer_path: str, text: Column) -> Column:
-    """Struct of ``ids``, ``id_bytes`` (the same, 4 little-endian bytes each) and ``decoded``.
+def encode_texts(texts: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """Encode every text of a table, and decode it again.
 
-    Spark hands the tokenizer file to every executor, which reads it once for all its tasks.
+    Returns the other columns with ``ids`` (packed, 4 little-endian bytes each), ``n_tokens``
+    and ``decoded`` in place of ``text_column``; columns that have these names are replaced.
+    Null texts are empty and have no ids; every row stays. Spark hands the tokenizer file to
+    every executor, which reads it once for all its tasks.
     """
-    spark.sparkContext.addFile(tokenizer_path)
+    texts.sparkSession.sparkContext.addFile(tokenizer_path)
     file_name = tokenizer_path.rsplit("/", 1)[-1]
+    made = {"ids": "binary", "n_tokens": "long", "decoded": "string"}
+    kept = [field for field in texts.schema if field.name not in (text_column, *made)]
 
-    @F.arrow_udf("ids array<int>, id_bytes binary, decoded string")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches):
         encoder = _encoder(file_name)
-        ids = [encoder.encode(t) for t in texts.to_pylist()]
-        offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-        flat = np.concatenate([np.empty(0, np.int32), *(i.view(np.int32) for i in ids)])
-        return pa.StructArray.from_arrays(
-            [
-                pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32())),
-                pa.array([i.tobytes() for i in ids], pa.binary()),
-                pa.array([encoder.decode(i) for i in ids], pa.string()),
-            ],
-            names=["ids", "id_bytes", "decoded"],
-        )
-
-    return encode(text)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
+                part = batch.slice(at, TEXTS_AT_A_TIME)
+                ids = [encoder.encode(t) for t in part.column(len(kept)).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *part.columns[: len(kept)],
+                        pa.array([i.tobytes() for i in ids], pa.binary()),
+                        pa.array([len(i) for i in ids], pa.int64()),
+                        pa.array([encoder.decode(i) for i in ids], pa.string()),
+                    ],
+                    names=[*(field.name for field in kept), *made],
+                )
+
+    schema = StructType(list(kept))
+    for name, kind in made.items():
+        schema = schema.add(name, kind)
+    return texts.select(*(F.col(f"`{field.name}`") for field in kept), text_column).mapInArrow(encode, schema)
