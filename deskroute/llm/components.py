@@ -20,12 +20,12 @@ def _state(edges: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every node that has a link with the smallest node reachable from it.
+    """Label every linked node with the smallest node reachable from it.
 
     ``links`` holds two columns of one orderable type, in either direction; repeated links,
     links of a node to itself and an empty table are fine, and a row with a null end is no
-    link. Returns ``node`` and ``component``, one row for each node of a link between two
-    different nodes.
+    link. Returns ``node`` and ``component``, one row for each linked node except the smallest
+    of each component.
 
     The links are rewired by alternating large-star and small-star steps until every node
     hangs directly on the smallest one. Both steps are groupings and joins on a node, which

@@ -72,27 +72,32 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
        changes one count by 1, so the Manhattan distance of two vectors is at most the
        number of differing bits.
     2. Range join on the grid of count vectors: two vectors within distance 2 share a cell
-       at distance 1 or less from both. Fingerprints alone in all their cells drop out.
+       at distance 1 or less from both. Cells that a single fingerprint reaches drop out.
     3. The rest are verified on the bits: two fingerprints differ in at most 2 bits exactly
-       if changing at most one bit in each gives a common value. All fingerprints that reach
-       a value are linked to the smallest of them, so a crowded value costs one link for
-       each member instead of one for each pair.
+       if changing at most one bit in each gives a common value, which lies in a shared cell.
+       All fingerprints that reach a value are linked to the smallest of them, so a crowded
+       value costs one link for each member instead of one for each pair.
     """
     (column,) = fingerprints.columns
     points = fingerprints.select(F.col(column).alias("fingerprint"))
-    cell = _popcount_cell("fingerprint")
-    steps = [0, *(sign * (1 << (COUNT_BITS * s)) for s in range(SEGMENTS) for sign in (1, -1))]
-    cells = points.withColumn("centre", cell).select(
-        "fingerprint", F.explode(F.array(*(F.col("centre") + F.lit(step).cast("long") for step in steps))).alias("cell")
+    # A step is 0 for the fingerprint's own cell, or 1 more or less in one segment, by its number from 1.
+    steps = [0, *(sign * (s + 1) for s in range(SEGMENTS) for sign in (1, -1))]
+    cells = points.withColumn("centre", _popcount_cell("fingerprint")).select(
+        "fingerprint", "centre", F.explode(F.array(*map(F.lit, steps))).alias("step")
     )
+    move = F.signum("step").cast("long") * F.expr(f"shiftleft(1L, {COUNT_BITS} * (abs(step) - 1))")
+    cells = cells.select("fingerprint", "step", (F.col("centre") + F.when(F.col("step") == 0, 0).otherwise(move)).alias("cell"))
     shared = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    near = cells.join(shared, "cell", "left_semi").select("fingerprint").distinct()
+    near = cells.join(shared, "cell", "left_semi")
 
-    flips = [0, *(1 << bit for bit in range(63)), -(1 << 63)]
-    reached = near.select(
-        "fingerprint",
-        F.explode(F.array(*(F.col("fingerprint").bitwiseXOR(F.lit(flip).cast("long")) for flip in flips))).alias("value"),
+    # Of the values one changed bit away, only those in the shared cell can be common ones.
+    changed = F.expr(
+        f"filter(transform(sequence(0, {SEGMENT_BITS - 1}), bit -> fingerprint ^ "
+        f"shiftleft(1L, {SEGMENT_BITS} * (abs(step) - 1) + bit)), "
+        "value -> bit_count(value) = bit_count(fingerprint) + signum(step))"
     )
+    values = F.when(F.col("step") == 0, F.array("fingerprint")).otherwise(changed)
+    reached = near.select("fingerprint", F.explode(values).alias("value"))
     hubs = reached.groupBy("value").agg(F.min("fingerprint").alias("other"), F.count("*").alias("n")).where("n > 1")
     return reached.join(hubs, "value").where("fingerprint != other").select("fingerprint", "other").distinct()
 
