@@ -4,9 +4,11 @@ Layout under a base folder::
 
     <base>/<algorithm>/<version>/model      the router's PipelineModel
     <base>/<algorithm>/<version>/stopwords  the stop list, one word per row
+    <base>/versions/<version>               an empty file that marks the number as taken
     <base>/releases/                        one Parquet row per save or publication
 
-A save never overwrites: the version folder must not exist yet. The release row that
+A save never overwrites: each version number is taken once, also when several builds save
+at the same time. The release row that
 publishes a version is appended only after the model and stop list are fully written,
 so a reader never sees a published version whose files are incomplete.
 """
@@ -14,7 +16,9 @@ so a reader never sees a published version whose files are incomplete.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.feature import IndexToString
@@ -26,6 +30,10 @@ from deskroute.operators.router import FEATURES, PREDICTION, RAW, Router, check_
 from deskroute.schemas import RELEASE_SCHEMA
 
 
+# A local disk checks for an existing file and then creates it, in two steps.
+_TAKING_VERSION = threading.Lock()
+
+
 class ModelStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -48,6 +56,26 @@ class ModelStore:
         top = self.releases().agg(F.max("version")).first()[0]
         return int(top or 0) + 1
 
+    def take_version(self) -> int:
+        """The next free version number, which no other save gets."""
+        version = self.next_version()
+        with _TAKING_VERSION:
+            while not self._create(f"{self.base}/versions/{version}"):
+                version += 1
+        return version
+
+    def _create(self, file: str) -> bool:
+        """Create an empty file; False if it exists already."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(file)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        try:
+            files.create(path, False).close()
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
     def save(self, router: Router, build_id: int | None = None, publish: bool = True,
              published_at: dt.datetime | None = None) -> int:
         """Write ``router`` as a new version; publish it once the write has completed.
@@ -55,13 +83,8 @@ class ModelStore:
         ``published_at`` back-dates a replayed build to the time it was requested.
         """
         check_algorithm(router.algorithm)
-        version = self.next_version()
-        rel = f"{router.algorithm}/{version}"
-        path = f"{self.base}/{rel}"
-        router.model.save(f"{path}/model")
-        self.spark.createDataFrame([(w,) for w in router.stopwords], "word string").coalesce(1).write.parquet(
-            f"{path}/stopwords"
-        )
+        version = self.take_version()
+        rel = self.save_files(router, f"{router.algorithm}/{version}")
         saved_at = published_at or dt.datetime.now(dt.timezone.utc)
         self._append(version, router.algorithm, build_id, rel, saved_at, saved_at if publish else None)
         router.version = version

@@ -72,6 +72,25 @@ def append_report(report: DataFrame, table: str) -> None:
     report.coalesce(1).write.mode("append").parquet(table)
 
 
+def fit_and_measure(
+    spark: SparkSession,
+    training: DataFrame,
+    stopwords: list[str],
+    algorithm: str,
+    grid: list[LearnerSettings] | None = None,
+) -> tuple[Router, dict[str, float]]:
+    """Cross-validate, refit the best setting on all rows and measure it on them.
+
+    ``training`` holds ``id``, ``assignee`` and ``_words`` and should be cached.
+    """
+    cv = run_cross_validation(spark, training, algorithm, grid or [LearnerSettings()], stopwords)
+    return cv.model, training_metrics(cv.model, training) | {"cv_f_measure": cv.best_average}
+
+
+def count_unlabelled(labeled: DataFrame) -> int:
+    return labeled.where(F.col("assignee").isNull()).count()
+
+
 def build(
     spark: SparkSession,
     labeled: DataFrame,
@@ -83,23 +102,19 @@ def build(
     store: ModelStore | None = None,
     report_table: str | None = None,
     clean_training: bool = True,
-    append: bool = True,
 ) -> tuple[DataFrame, Router]:
     """Run one build on an already-read labelled frame; returns its report and router."""
     check_algorithm(algorithm)
-    unlabelled = labeled.where(F.col("assignee").isNull()).count()
+    unlabelled = count_unlabelled(labeled)
     log.info("build %s drops %d unlabelled rows", build_id, unlabelled)
     training = training_rows(labeled, stopwords, clean_text=clean_training)
-    cv = run_cross_validation(spark, training, algorithm, grid or [LearnerSettings()], stopwords)
-    router = cv.model
+    with cached(training.select("id", "assignee", "_words")) as rows:
+        router, values = fit_and_measure(spark, rows, stopwords, algorithm, grid)
     store = store or default_store(spark)
     store.save(router, build_id=build_id, publish=True)
-    values = training_metrics(router, training)
     values["rows_unlabelled"] = float(unlabelled)
-    values["cv_f_measure"] = cv.best_average
     report = report_frame(spark, build_id, algorithm, values)
-    if append:
-        append_report(report, report_table or default_report_table(spark))
+    append_report(report, report_table or default_report_table(spark))
     return report, router
 
 
@@ -126,7 +141,7 @@ def build_report(spark: SparkSession, tables_dir: str, build_id: int = DEFAULT_B
     """Fit naive Bayes on all training rows and append its eight training metrics."""
     labeled = inputs.labeled(spark, tables_dir)
     words = inputs.stopwords(spark, tables_dir)
-    unlabelled = labeled.where(F.col("assignee").isNull()).count()
+    unlabelled = count_unlabelled(labeled)
     training = training_rows(labeled, words)
     with cached(training.select("assignee", "_words")) as t:
         router = fit_router(t, "naive-bayes", words)
@@ -143,8 +158,8 @@ def cross_validate(spark: SparkSession, tables_dir: str, algorithm: str = DEFAUL
     check_algorithm(algorithm)
     words = inputs.stopwords(spark, tables_dir)
     training = training_rows(inputs.labeled(spark, tables_dir), words)
-    cv = run_cross_validation(spark, training, algorithm, grid or [LearnerSettings()], words)
-    return cv.scores
+    with cached(training.select("id", "assignee", "_words")) as rows:
+        return run_cross_validation(spark, rows, algorithm, grid or [LearnerSettings()], words).scores
 
 
 def smoothing_grid_search(spark: SparkSession, tables_dir: str, smoothings=(0.5, 1.0, 2.0),
@@ -153,7 +168,8 @@ def smoothing_grid_search(spark: SparkSession, tables_dir: str, smoothings=(0.5,
     words = inputs.stopwords(spark, tables_dir)
     training = training_rows(inputs.labeled(spark, tables_dir), words)
     grid = smoothing_grid(smoothings, buckets)
-    cv = run_cross_validation(spark, training, "naive-bayes", grid, words, refit=True)
+    with cached(training.select("id", "assignee", "_words")) as t:
+        cv = run_cross_validation(spark, t, "naive-bayes", grid, words, refit=True)
     best = cv.best
     rows = [(s.smoothing, s.num_features, avg, s == best) for s, avg in cv.averages]
     schema = T.StructType(
@@ -172,10 +188,9 @@ def compare_algorithms(spark: SparkSession, tables_dir: str, build_id: int = DEF
     labeled = inputs.labeled(spark, tables_dir)
     words = inputs.stopwords(spark, tables_dir)
     reports = []
-    with cached(labeled) as corpus:
-        for algorithm in ALGORITHMS:
-            report, _ = build(spark, corpus, words, algorithm, build_id=build_id)
-            reports.append(report.where(F.col("metric") != "rows_unlabelled"))
+    for algorithm in ALGORITHMS:
+        report, _ = build(spark, labeled, words, algorithm, build_id=build_id)
+        reports.append(report.where(F.col("metric") != "rows_unlabelled"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

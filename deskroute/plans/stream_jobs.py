@@ -7,9 +7,10 @@ shared folder, and returns what its sink holds, read back as a batch frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskroute.operators.router import Router
 from deskroute.operators.routing import route_without_model
 from deskroute.operators.store import ModelStore
 from deskroute.plans.models import fit_from_tables
@@ -69,15 +70,98 @@ def routed_ticket_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out")
 
 
-def route_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Route the ticket stream with one naive Bayes router; returns the routed sink."""
-    fitted = fit_from_tables(spark, tables_dir)
+def run_routing(spark: SparkSession, tables_dir: str, router: Router) -> str:
+    """Route the ticket stream with ``router``.
+
+    Returns the folder that holds the routed tickets (``out``), the messages sent for them
+    (``outbox``) and the bad bodies (``quarantine``).
+    """
     work = run_dir(spark, "route_stream")
-    handler = FixedRouter(fitted.router, f"{work}/out", f"{work}/quarantine")
+    handler = FixedRouter(router, f"{work}/out", f"{work}/quarantine", f"{work}/outbox")
     run_handler(unique_messages(message_stream(spark, tables_dir)), handler, f"{work}/checkpoint")
+    return work
+
+
+def routed_tickets(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out").select("message_id", *TICKET_COLUMNS, "probability")
 
 
+def route_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route the ticket stream with one naive Bayes router; returns the routed tickets."""
+    return routed_tickets(spark, run_routing(spark, tables_dir, fit_from_tables(spark, tables_dir).router))
+
+
+def publish_routed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that the routing service sends, one for each ticket on the intake topic.
+
+    ``assignee`` and ``probability`` repeat the predicted office and its probability in ``body``.
+    """
+    work = run_routing(spark, tables_dir, fit_from_tables(spark, tables_dir).router)
+    sent = spark.read.parquet(f"{work}/outbox")
+    return sent.select(
+        "message_id",
+        "kind",
+        "body",
+        F.get_json_object("body", "$.ticket.assignee").alias("assignee"),
+        F.get_json_object("body", "$.probability").cast("double").alias("probability"),
+    )
+
+
+def reporter_intake_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tickets each reporter files, and which offices they are routed to.
+
+    Tickets are counted by reporter and office first, so a reporter with very many tickets
+    leaves one row for each office before anything else is grouped.
+    """
+    routed = route_stream(spark, tables_dir)
+    counts = routed.groupBy("reporter", "assignee").agg(F.count(F.lit(1)).alias("tickets"))
+    total = routed.count()
+    offices = routed.groupBy("assignee").agg((F.count(F.lit(1)) / F.lit(total)).alias("overall_office_share"))
+    filed = F.sum("tickets").over(Window.partitionBy("reporter"))
+    return counts.withColumn("reporter_tickets", filed).join(offices, "assignee").select(
+        "reporter",
+        "assignee",
+        "tickets",
+        "reporter_tickets",
+        (F.col("reporter_tickets") / F.lit(total)).alias("reporter_share"),
+        (F.col("tickets") / F.col("reporter_tickets")).alias("office_share"),
+        "overall_office_share",
+    )
+
+
+def routing_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each office's share of the tickets created in a month, next to its share of the training rows.
+
+    Every office of the training corpus appears in every month. Tickets without a creation
+    time form a month of their own, null.
+    """
+    router = fit_from_tables(spark, tables_dir).router
+    routed = routed_tickets(spark, run_routing(spark, tables_dir, router))
+    month = F.trunc(F.to_utc_timestamp("created_at", F.current_timezone()), "month").alias("month")
+    counts = routed.groupBy(month, "assignee").agg(F.count(F.lit(1)).alias("n"))
+    months = counts.groupBy("month").agg(
+        F.sum("n").alias("month_tickets"),
+        F.map_from_entries(F.collect_list(F.struct("assignee", "n"))).alias("by_office"),
+    )
+    training_rows = sum(router.label_rows)
+    shares = F.array(
+        *[
+            F.struct(F.lit(label).alias("assignee"), F.lit(n / training_rows).alias("train_share"))
+            for label, n in zip(router.labels, router.label_rows)
+        ]
+    )
+    rows = months.select("month", "month_tickets", "by_office", F.inline(shares))
+    routed_to = F.coalesce(F.try_element_at("by_office", F.col("assignee")), F.lit(0)).alias("routed")
+    return rows.select("month", "assignee", "month_tickets", routed_to, "train_share").select(
+        "month",
+        "assignee",
+        "month_tickets",
+        "routed",
+        (F.col("routed") / F.col("month_tickets")).alias("routed_share"),
+        "train_share",
+    )
+
+
 def model_version_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(message_id, received_at, model_version, algorithm) in force at each ticket's arrival."""
     tickets = ticket_stream_source(spark, tables_dir)
@@ -94,10 +178,32 @@ def tickets_per_model_version(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def route_with_model_swap(spark: SparkSession, tables_dir: str, store: ModelStore) -> DataFrame:
-    """Route the ticket stream, each ticket with the version of ``store`` in force at arrival."""
+def run_model_swap(spark: SparkSession, tables_dir: str, store: ModelStore) -> str:
+    """Route the ticket stream with the versions of ``store``; returns the folder of its results."""
     work = run_dir(spark, "route_model_swap")
-    handler = SwappingRouter(store, f"{work}/out", f"{work}/state", f"{work}/quarantine")
+    handler = SwappingRouter(store, f"{work}/out", f"{work}/state", f"{work}/quarantine", f"{work}/outbox")
     run_handler(unique_messages(message_stream(spark, tables_dir)), handler, f"{work}/checkpoint")
+    return work
+
+
+def route_with_model_swap(spark: SparkSession, tables_dir: str, store: ModelStore) -> DataFrame:
+    """Route the ticket stream, each ticket with the version of ``store`` in force at arrival."""
+    work = run_model_swap(spark, tables_dir, store)
     return spark.read.parquet(f"{work}/out").select("message_id", "model_version", "assignee", "probability")
 
+
+def batch_versions(spark: SparkSession, tables_dir: str, store: ModelStore) -> DataFrame:
+    """Which published versions each micro-batch had on record, and how many tickets used each.
+
+    Tickets that came before any publication are counted under a null version.
+    """
+    work = run_model_swap(spark, tables_dir, store)
+    used = spark.read.parquet(f"{work}/out").groupBy("batch", "model_version").agg(F.count(F.lit(1)).alias("n"))
+    recorded = spark.read.parquet(f"{work}/state/releases").where(F.col("published_at").isNotNull())
+    known = recorded.select("batch", F.col("version").alias("model_version"), "published_at", F.lit(0).alias("n"))
+    return (
+        known.unionByName(used.withColumn("published_at", F.lit(None).cast("timestamp")))
+        .groupBy(F.col("batch").cast("bigint").alias("batch_id"), "model_version")
+        .agg(F.max("published_at").alias("published_at"), F.sum("n").alias("tickets"))
+    )
+

@@ -1,4 +1,7 @@
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -24,12 +27,12 @@ def test_build_topic_resumes_without_repeating(spark, small):
     labeled = inputs.labeled(spark, small)
     words = inputs.stopwords(spark, small)
     first = _requests(spark, [(1, "Build", None, "2024-01-01 00:00:00"), (2, "ManualBuildModel", "7", "2024-01-02 00:00:00")])
-    out = process_requests(spark, first, labeled, words, store=store, progress=f"{work}/p", report_table=None)
+    out = process_requests(spark, first, labeled, words, store=store, progress=f"{work}/p")
     assert sorted({r.request_id for r in out.collect()}) == [1, 2]
     assert store.releases().count() == 2
     # The topic grows; a restart processes only the new request.
     more = first.unionByName(_requests(spark, [(3, "Build", "{}", "2024-01-03 00:00:00")]))
-    out = process_requests(spark, more, labeled, words, store=store, progress=f"{work}/p", report_table=None)
+    out = process_requests(spark, more, labeled, words, store=store, progress=f"{work}/p")
     rows = out.collect()
     assert sorted({r.request_id for r in rows}) == [1, 2, 3]
     assert len(rows) == 3 * 9
@@ -68,3 +71,35 @@ def test_tickets_before_any_model_pass_or_drop(spark, small):
     assert passed and all(r.probability == 0.0 and r.model_version is None for r in passed)
     SwappingRouter(store, f"{work}/drop", f"{work}/s2", on_missing_model="drop")(batch, 0)
     assert spark.read.parquet(f"{work}/drop/batch=0").count() == 0
+
+
+def test_build_topic_survives_a_stop_between_any_two_writes(spark, small, monkeypatch):
+    work = run_dir(spark, "stop_test")
+    store = ModelStore(spark, f"{work}/models")
+    labeled, words = inputs.labeled(spark, small), inputs.stopwords(spark, small)
+    topic = _requests(spark, [(1, "Build", None, "2024-01-01 00:00:00"), (2, "Build", None, "2024-01-02 00:00:00")])
+
+    def run():
+        return process_requests(spark, topic, labeled, words, store=store, progress=f"{work}/p", parallelism=1).collect()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # Stopped before any model files are written, then before a version is published.
+    for step in ("save_files", "register"):
+        with monkeypatch.context() as patch:
+            patch.setattr(store, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                run()
+    rows = run()
+    assert sorted(r.request_id for r in rows) == [1] * 9 + [2] * 9
+    releases = store.releases().collect()
+    assert len(releases) == 2 and len({r.path for r in releases}) == 2
+    assert all(store.exists(r.path) for r in releases)
+
+
+def test_saves_at_the_same_time_take_different_versions(spark):
+    store = ModelStore(spark, f"{run_dir(spark, 'version_test')}/models")
+    with ThreadPoolExecutor(8) as pool:
+        taken = list(pool.map(lambda _: store.take_version(), range(16)))
+    assert sorted(taken) == list(range(1, 17))
