@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from deskroute.operators.store import ModelStore
 from deskroute.plans import inputs
 from deskroute.plans.models import fit_from_tables
-from deskroute.plans.requests import process_requests
+from deskroute.plans.requests import process_requests, route_with_retraining
+from deskroute.plans.stream_jobs import batch_versions, ticket_stream_source
 from deskroute.session import run_dir
 from deskroute.sources.tables import read_table
 from deskroute.streaming.swap import SwappingRouter
@@ -103,3 +104,29 @@ def test_saves_at_the_same_time_take_different_versions(spark):
     with ThreadPoolExecutor(8) as pool:
         taken = list(pool.map(lambda _: store.take_version(), range(16)))
     assert sorted(taken) == list(range(1, 17))
+
+
+def test_stream_switches_to_models_built_beside_it(spark, small):
+    tables = run_dir(spark, "retraining_test")
+    for name in ("labeled_ticket", "stopword"):
+        read_table(spark, small, name).write.parquet(f"{tables}/{name}.parquet")
+    early = read_table(spark, small, "ticket_message").where("received_at < '2024-07-01'")
+    early.write.parquet(f"{tables}/ticket_message.parquet")
+    arrivals = {r.message_id: r.received_at for r in ticket_stream_source(spark, tables).collect()}
+    first = min(arrivals.values())
+    requests = spark.createDataFrame([(1, "Build", None, first)], "request_id long, kind string, body string, sent_at timestamp")
+    requests.write.parquet(f"{tables}/build_request.parquet")
+    rows = route_with_retraining(spark, tables).collect()
+    assert sorted(r.message_id for r in rows) == sorted(arrivals)
+    for r in rows:
+        assert r.model_version == (1 if arrivals[r.message_id].month > 3 else None)
+
+
+def test_batches_list_every_recorded_version(spark, small):
+    store = ModelStore(spark, f"{run_dir(spark, 'batch_versions_test')}/models")
+    router = fit_from_tables(spark, small).router
+    store.save(router, published_at=dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc))
+    store.save(router, published_at=dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc))
+    store.save(router, publish=False)
+    rows = {r.model_version: r.tickets for r in batch_versions(spark, small, store).collect()}
+    assert rows == {1: ticket_stream_source(spark, small).count(), 2: 0}
