@@ -15,7 +15,9 @@ The pipeline is self-contained: saving it keeps the stop list and label order, a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -144,6 +146,7 @@ class Router:
     num_features: int = NUM_BUCKETS
     version: int | None = None
     label_rows: list[int] = field(default_factory=list)
+    _margin_function: Callable | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def learner_model(self):
@@ -195,7 +198,10 @@ class Router:
                 RAW, as_array(RAW)
             )
         feats = PipelineModel(stages=self.model.stages[1:3]).transform(rows)
-        score = margin_function(feats.sparkSession, self.learner_model)
+        if self._margin_function is None:
+            # Kept, so that all batches of a stream share one broadcast of the weights.
+            self._margin_function = margin_function(feats.sparkSession, self.learner_model)
+        score = self._margin_function
         entries = vector_entries(FEATURES, "i", "v")
         out = feats.withColumn(RAW, score(entries["i"], entries["v"]))
         best = F.array_position(F.col(RAW), F.array_max(F.col(RAW))) - 1
@@ -205,8 +211,12 @@ class Router:
         )
 
 
-def margin_function(spark, ovr_model, chunk_rows: int = 1024):
-    """A pandas UDF ``(indices, values) -> margins`` for a fitted one-vs-rest model."""
+def margin_function(spark, ovr_model, values_at_a_time: int = 1 << 24):
+    """A pandas UDF ``(indices, values) -> margins`` for a fitted one-vs-rest model.
+
+    Rows are scored in chunks whose entries times classes stay near ``values_at_a_time``,
+    which bounds a task's memory however many classes there are.
+    """
     weights = np.vstack([m.coefficients.toArray() for m in ovr_model.models]).T.copy()
     intercepts = np.array([m.intercept for m in ovr_model.models])
     shared = spark.sparkContext.broadcast((weights, intercepts))
@@ -215,10 +225,11 @@ def margin_function(spark, ovr_model, chunk_rows: int = 1024):
     def margins(indices: pd.Series, values: pd.Series) -> pd.Series:
         w, b = shared.value
         out = []
-        for start in range(0, len(indices), chunk_rows):
-            idx_part = indices.iloc[start : start + chunk_rows]
-            val_part = values.iloc[start : start + chunk_rows]
-            lengths = np.array([len(x) for x in idx_part], dtype=np.int64)
+        row_lengths = np.array([len(x) for x in indices], dtype=np.int64)
+        # A row also takes one value for each class to hold its margins.
+        chunk = np.cumsum(row_lengths + 1) * len(b) // values_at_a_time
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(indices)]):
+            idx_part, val_part, lengths = indices.iloc[start:end], values.iloc[start:end], row_lengths[start:end]
             block = np.tile(b, (len(lengths), 1))
             if lengths.sum() > 0:
                 idx = np.concatenate([np.asarray(x, dtype=np.int64) for x in idx_part])
