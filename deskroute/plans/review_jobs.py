@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskroute.functions.vectors import as_array
-from deskroute.operators.corpus import training_rows
+from deskroute.functions.text import clean_tokens
+from deskroute.operators.corpus import fit_label_order, training_rows
 from deskroute.operators.features import token_buckets
 from deskroute.operators.router import CONFIDENCE, PREDICTED, RAW, WORDS, Router, fit_router
 from deskroute.plans import inputs
 from deskroute.plans.builds import default_store
 from deskroute.plans.models import fit_from_tables
 from deskroute.plans.routing_jobs import route_tickets
-from deskroute.session import cached
+from deskroute.session import cached, run_dir
 
 # Models trained before this time stand for the one in force.
 IN_FORCE_BEFORE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -100,3 +101,49 @@ def explain_routed_tickets(spark: SparkSession, tables_dir: str, terms: int = 3)
     return contributions.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= terms).select(
         "id", "rank", labels[F.col("first")].alias("assignee"), labels[F.col("second")].alias("runner_up"), "term", "contribution"
     )
+
+
+def retraining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How accurate a model stays with age: train at the start of each quarter, score all later tickets.
+
+    A model for a quarter learns from the labelled tickets that were created and closed before
+    it (UTC) and routes those created in it or later. One row for each pair of training quarter
+    and scored quarter; a quarter without anything to learn from has none. Repeated rows count
+    each time in training, and once in ``tickets`` and ``accuracy``.
+    """
+    stopwords = inputs.stopwords(spark, tables_dir)
+    quarter = lambda time: F.trunc(F.to_utc_timestamp(time, F.current_timezone()), "quarter")
+    created, closed = quarter("created_at"), quarter("closed_at")
+    # The text is cleaned once for all models.
+    folder = run_dir(spark, "retraining-backtest")
+    labeled = inputs.labeled(spark, tables_dir).where("assignee is not null and created_at is not null")
+    labeled.fillna("", ["description"]).select(
+        "id",
+        "assignee",
+        clean_tokens("description", stopwords).alias(WORDS),
+        created.alias("quarter"),
+        F.when(closed.isNotNull(), F.greatest(created, closed)).alias("known_after"),
+    ).write.parquet(folder)
+    tickets = spark.read.parquet(folder)
+
+    results = spark.createDataFrame([], "trained_at date, quarter date, training_rows bigint, tickets bigint, accuracy double")
+    for (start,) in tickets.select("quarter").distinct().orderBy("quarter").collect():
+        known = tickets.where(F.col("known_after") < F.lit(start))
+        order = fit_label_order(known)
+        if not order:
+            continue
+        router = fit_router(known, "naive-bayes", stopwords, label_order=order)
+        scored = router.score(tickets.where(F.col("quarter") >= F.lit(start)), from_words=True)
+        right = F.count_distinct(F.when(F.col(PREDICTED) == F.col("assignee"), F.col("id")))
+        results = results.unionByName(
+            scored.groupBy("quarter")
+            .agg(F.count_distinct("id").alias("tickets"), right.alias("right"))
+            .select(
+                F.lit(start).alias("trained_at"),
+                "quarter",
+                F.lit(sum(n for _, n in order)).cast("bigint").alias("training_rows"),
+                "tickets",
+                F.try_divide("right", "tickets").alias("accuracy"),
+            )
+        )
+    return results

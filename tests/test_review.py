@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from deskroute.operators.routing import route
 from deskroute.plans import inputs, review_jobs, stream_jobs
 
 
@@ -82,3 +83,25 @@ def test_contributions_add_up_to_the_score_difference(spark, small):
         total = sum(r.contribution for r in mine) + prior[mine[0].assignee] - prior[mine[0].runner_up]
         assert total == pytest.approx(first - second, abs=1e-6 * (len(mine) + 1))
         assert [r.contribution for r in sorted(mine, key=lambda r: r.rank)] == sorted((r.contribution for r in mine), reverse=True)
+
+
+def test_backtest_trains_on_what_was_known_at_the_time(spark, small):
+    day = lambda time: time.astimezone(dt.timezone.utc).date()
+    quarter = lambda time: day(time).replace(month=(day(time).month - 1) // 3 * 3 + 1, day=1)
+    labeled = [r for r in inputs.labeled(spark, small).collect() if r.assignee is not None and r.created_at]
+    quarters = sorted({quarter(r.created_at) for r in labeled})
+    known = {q: [r for r in labeled if r.closed_at and max(day(r.created_at), day(r.closed_at)) < q] for q in quarters}
+    rows = {(r.trained_at, r.quarter): r for r in review_jobs.retraining_backtest(spark, small).collect()}
+    assert rows and set(rows) == {(t, q) for t in quarters if known[t] for q in quarters if q >= t}
+    for (start, scored), r in rows.items():
+        assert r.training_rows == len(known[start])
+        assert r.tickets == len({x.id for x in labeled if quarter(x.created_at) == scored})
+
+    last = quarters[-1]
+    schema = inputs.labeled(spark, small).schema
+    training = review_jobs.training_rows(spark.createDataFrame(known[last], schema), inputs.stopwords(spark, small))
+    router = review_jobs.fit_router(training, "naive-bayes", inputs.stopwords(spark, small))
+    truth = {r.id: r.assignee for r in labeled if quarter(r.created_at) == last}
+    routed = route(router, inputs.labeled(spark, small)).where("id is not null").collect()
+    right = {r.id for r in routed if truth.get(r.id) == r.assignee}
+    assert rows[last, last].accuracy == pytest.approx(len(right) / len(truth))
