@@ -19,8 +19,12 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _NEEDS = {"email": "@", "phone": "+"}
-#: Tokens that could be an identifier: at least 6 letters, digits or joining signs, 3 of them digits.
-IDENTIFIER = r"(?<![A-Za-z0-9_@.+-])(?=(?:[A-Za-z_@.+-]*+[0-9]){3})[A-Za-z0-9_][A-Za-z0-9_@.+-]{4,}+(?<=[A-Za-z0-9_])"
+#: Tokens that could be an identifier: at least 5 letters, digits or joining signs, 3 of them digits.
+#: Joining signs count only between the others, so a full stop after an identifier isn't part of it.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9_@.+-])(?=(?:[A-Za-z_@.+-]*+[0-9]){3})(?=[A-Za-z0-9_@.+-]{4}[@.+-]*+[A-Za-z0-9_])"
+    r"[A-Za-z0-9_]++(?:[@.+-]++[A-Za-z0-9_]++)*+"
+)
 LEARNED = "id"
 _SPAN = "struct<kind:string,start:int,end:int,value:string,cue:string>"
 

@@ -208,6 +208,14 @@ def test_identifiers_are_learned_from_the_word_before(spark):
     assert found[9] == ["user_483920"] and found[10] == [] and found[0] == []
 
 
+@pytest.mark.parametrize("after", [".", "-", ",", "...", "@ ", "+"])
+def test_identifiers_before_signs(spark, after):
+    # Made-up addresses and user names.
+    texts = [f"write to contact: u{i}@mail.example today" for i in range(9)] + [f"or contact: user_48.3920{after}", "a." * 50_000]
+    found = {r.doc_id: [s.value for s in r.learned] for r in pii.personal_data(table(spark, texts)).collect()}
+    assert found[9] == ["user_48.3920"] and found[10] == []
+
+
 def test_digest_of_conversation_turns(spark):
     rows = spark.createDataFrame([(5, 0, "user", "q"), (5, 1, "assistant", "a")], "conv_id long, turn long, role string, text string")
     row = chat.digest_conversations(rows).first()
