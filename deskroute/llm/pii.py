@@ -26,9 +26,21 @@ IDENTIFIER = (
     r"[A-Za-z0-9_]++(?:[@.+-]++[A-Za-z0-9_]++)*+"
 )
 LEARNED = "id"
+_WORD = r"\p{L}\p{M}\p{N}_"
+#: The words of a text, each with the signs after it: ``user-id:ab1`` is ``user-id:`` and ``ab1``.
+#: A value written right after its word, as in ``ip=10.0.0.1`` or ``tel:+1``, starts a new one.
+_SIGNS = rf"(?:(?!\+[0-9])[^\s{_WORD}])*+"
+WORDS = rf"[{_WORD}]++(?:(?:[.+-]\p{{L}}|(?<=[0-9])[.-][0-9])[{_WORD}]*+)*+{_SIGNS}|[^\s{_WORD}]{_SIGNS}"
+#: What stands before a value, back to white space; nothing if the value starts within a word.
+_BEFORE = rf"(?<!\S)(\S++)(?:\s++|(?<![{_WORD}]))\z"
 _SPAN = "struct<kind:string,start:int,end:int,value:string,cue:string>"
 
 
+def _words(text: Column) -> Column:
+    """Lower-cased words of a text, as they are counted and as they stand before values."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """Array of the pattern's matches with their places in code points and the word before."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -38,13 +50,17 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["value"]), F.lit(0))
-        cue = F.regexp_extract(F.lower(F.right(part["gap"], F.lit(40))), r"(\S+)\s*$", 1)
+        # Without a space since the last value, that value belongs to the word before this one.
+        before = F.regexp_extract(F.right(F.concat(done["last"], part["gap"]), F.lit(40)), _BEFORE, 1)
+        cue = F.coalesce(F.try_element_at(_words(before), F.lit(-1)), F.lit(""))
         span = F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"), cue.alias("cue")
         )
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
+        last = F.coalesce(part["value"], F.lit(""))
+        return F.struct(end.alias("at"), last.alias("last"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), none.alias("found"))
+    walked = F.aggregate(parts, nothing, step, lambda done: done["found"])
     # Cutting at n matches leaves n + 1 gaps; the last has no match after it.
     return F.when(F.size(values) > 0, F.filter(walked, lambda span: span["value"].isNotNull())).otherwise(none)
 
@@ -143,7 +159,7 @@ def personal_data(
         .where("cue != ''")
     )
     candidates = known.unionByName(unknown)
-    word_counts = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("cue")).groupBy("cue").agg(F.count("*").alias("n"))
+    word_counts = texts.select(F.explode(_words(F.col("text"))).alias("cue")).groupBy("cue").agg(F.count("*").alias("n"))
     cues = learn_cues(candidates, word_counts, rounds, least_values, least_score)
     span = F.struct("kind", "start", "end", "value", "cue")
     learned = unknown.join(cues, "cue").groupBy("id").agg(F.array_sort(F.collect_set(span)).alias("learned"))

@@ -216,6 +216,21 @@ def test_identifiers_before_signs(spark, after):
     assert found[9] == ["user_48.3920"] and found[10] == []
 
 
+@pytest.mark.parametrize("cue", ["user:", "id=", '{"user-id":"', "x=1;user=", "see https://a.example/users/"])
+def test_identifiers_right_after_their_word(spark, cue):
+    # Made-up addresses and user names.
+    texts = [f"log {cue}u{i}@mail.example ok" for i in range(9)] + [f"log {cue}ab12345 ok", "log ab12345x ok"]
+    found = {r.doc_id: [s.value for s in r.learned] for r in pii.personal_data(table(spark, texts)).collect()}
+    assert found[9] == ["ab12345"] and found[10] == []
+
+
+def test_words_that_mostly_precede_other_things_teach_nothing(spark):
+    # Made-up addresses and names.
+    texts = [f"ref:u{i}@mail.example" for i in range(6)] + ["ref: none"] + ["ref:none"] * 9 + ["ref:ab12345"]
+    found = pii.personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert found[-1].learned == []
+
+
 def test_digest_of_conversation_turns(spark):
     rows = spark.createDataFrame([(5, 0, "user", "q"), (5, 1, "assistant", "a")], "conv_id long, turn long, role string, text string")
     row = chat.digest_conversations(rows).first()
