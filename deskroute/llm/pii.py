@@ -51,7 +51,7 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
         start = done["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["value"]), F.lit(0))
         # Without a space since the last value, that value belongs to the word before this one.
-        before = F.regexp_extract(F.right(F.concat(done["last"], part["gap"]), F.lit(40)), _BEFORE, 1)
+        before = F.regexp_extract(F.concat(done["last"], part["gap"]), _BEFORE, 1)
         cue = F.coalesce(F.try_element_at(_words(before), F.lit(-1)), F.lit(""))
         span = F.struct(
             F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"), cue.alias("cue")

@@ -216,7 +216,7 @@ def test_identifiers_before_signs(spark, after):
     assert found[9] == ["user_48.3920"] and found[10] == []
 
 
-@pytest.mark.parametrize("cue", ["user:", "id=", '{"user-id":"', "x=1;user=", "see https://a.example/users/"])
+@pytest.mark.parametrize("cue", ["user:", "id=", '{"user-id":"', "x=1;user=", "see https://a.example/users/", "user" + " " * 60, "user_" * 12 + ": "])
 def test_identifiers_right_after_their_word(spark, cue):
     # Made-up addresses and user names.
     texts = [f"log {cue}u{i}@mail.example ok" for i in range(9)] + [f"log {cue}ab12345 ok", "log ab12345x ok"]
