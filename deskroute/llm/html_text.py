@@ -34,9 +34,9 @@ ASIDE = set(
     "aside button canvas dialog embed footer form head iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
-#: Words in an element's class, id or role that say the same.
+#: Words in an element's class, id or role that say the same, unless they tell what it has or lacks.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
     r"alert|popup|modal|overlay|newsletter|subscribe|signup|login|sidebar|aside|widget|menu|nav|navbar|navigation|"
     r"breadcrumbs?|pagination|footer|masthead|topbar|toolbar|share|sharing|social|related|recommended|comments?|"
     r"disqus|replies|complementary|contentinfo|search|skip)(?:$|[\s_-])",
@@ -60,6 +60,9 @@ class _Element:
     parent: int
     aside: bool
     article: bool
+    #: Whether a name sets it apart, and how many such elements it lies in, itself included.
+    named: bool = False
+    depth: int = 0
     parts: list[str] = field(default_factory=list)
     subtree: int = 0
 
@@ -98,6 +101,29 @@ class Page:
                     end = re.compile(rf"</{re.escape(tag)}\b", re.IGNORECASE).search(source, at)
                     at = end.start() if end else len(source)
         self._close(0)
+        self._apply_names()
+
+    def _apply_names(self) -> None:
+        """Set aside what only its name sets apart, but never what holds the article.
+
+        The article is every ``article`` element without such a name, else the text in
+        ``main``, else all text. If it lies within such elements only, those around its
+        outermost parts stay, and so does the text beside them.
+        """
+        texts = [at for _, at in self.blocks]
+        found = [at for at, e in enumerate(self.elements) if e.tag == "article" and e.parts and not (e.aside or e.named)]
+        found = found or [at for at in texts if self.elements[at].article] or texts
+        least = min((self.elements[at].depth for at in found), default=0)
+        around: set[int] = set()
+        for at in found if least else ():
+            while self.elements[at].depth <= least and at > 0 and at not in around:
+                around.add(at)
+                at = self.elements[at].parent
+        for at, element in enumerate(self.elements[1:], 1):
+            named = element.named and at not in around
+            element.aside = element.aside or named or self.elements[element.parent].aside
+        self.blocks = [(text, at) for text, at in self.blocks if not self.elements[at].aside]
+        self._article_apart = not around
 
     def _flush(self) -> None:
         """End the current block of text, in the innermost open element."""
@@ -116,16 +142,19 @@ class Page:
             self._text.append(" ")
         names = " ".join("".join(found) for found in _NAMES.findall(attributes)) if attributes else ""
         parent = self._stack[-1]
-        article = parent.article or tag in ("article", "main")
         aside = parent.aside or tag in ASIDE or (tag == "header" and not parent.article)
-        aside = aside or (tag not in ("html", "body", "main") and bool(ASIDE_NAMES.search(names)))
-        if tag in BLOCKS or aside != parent.aside:
+        named = not aside and tag not in ("html", "body", "main") and bool(ASIDE_NAMES.search(names))
+        if named and tag == "article":
+            # Comments and teasers can be articles, too, but only within other parts.
+            named = parent.depth > 0 or any(element.tag == "article" for element in self._stack)
+        article = parent.article or tag == "main" or (tag == "article" and not named)
+        own = tag in BLOCKS or named or aside != parent.aside
+        if own:
             self._flush()
         if tag not in VOID:
             # Inline elements stay within the block around them, but are tracked to find their end.
-            self.elements.append(_Element(tag, self._places[-1], aside, article))
+            self.elements.append(_Element(tag, self._places[-1], aside, article, named, parent.depth + named))
             self._stack.append(self.elements[-1])
-            own = tag in BLOCKS or aside != parent.aside
             self._places.append(len(self.elements) - 1 if own else self._places[-1])
 
     def _end(self, tag: str) -> None:
@@ -141,7 +170,7 @@ class Page:
         while len(self._stack) > to:
             element = self._stack[-1]
             outside = self._stack[-2].aside if len(self._stack) > 1 else False
-            if element.tag in BLOCKS or element.aside != outside or len(self._stack) == 1:
+            if element.tag in BLOCKS or element.named or element.aside != outside or len(self._stack) == 1:
                 self._flush()
             self._stack.pop()
             self._places.pop()
@@ -158,14 +187,15 @@ class Page:
     def text(self, templates: frozenset[int] | set[int] = frozenset()) -> str:
         """The article's blocks, one to a line, without any subtree in ``templates``.
 
-        Without an ``article`` or ``main`` element that has text, all other blocks count.
+        Without an ``article`` or ``main`` element that has text, or if its place in the page
+        is in doubt, all other blocks count.
         """
         dropped = []
         for element in self.elements:
             dropped.append((element.parent >= 0 and dropped[element.parent]) or element.subtree in templates)
         kept = [(text, at) for text, at in self.blocks if not dropped[at]]
         inside = [text for text, at in kept if self.elements[at].article]
-        return "\n".join(inside or [text for text, _ in kept])
+        return "\n".join(inside if inside and self._article_apart else [text for text, _ in kept])
 
 
 def _subtree_rows(batches):

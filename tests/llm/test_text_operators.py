@@ -172,6 +172,23 @@ def test_page_text_without_site_parts(spark):
     assert (found[8], found[9], found[10]) == ("", "a b\nc <d> <", "x")
 
 
+@pytest.mark.parametrize(
+    "source,text",
+    [
+        ("<div class='content has-sidebar'><article><p>One</article><div class='sidebar'>Menu</div></div>", "One"),
+        ("<div class='content has-sidebar'><p>One</div><div class='sidebar'>Menu</div>", "One"),
+        ("<article class='post category-social'><p>One</article><article class='post'>Two</article>", "One\nTwo"),
+        ("<div id='search-page'><article><p>One<div class='comments'><article class='comment'>No</article></div></article></div>", "One"),
+        ("<div class='promo'><main><p>One</main></div>", "One"),
+        ("<div><p>One</div><div class='comments'><article class='comment'>No</article></div>", "One"),
+        ("<article>One</article><div class='related'><article>No</article></div>", "One"),
+        ("<p>One <span class='ad'>No</span> two", "One\ntwo"),
+    ],
+)
+def test_names_never_set_the_article_aside(source, text):
+    assert html_text.Page(source).text() == text
+
+
 @pytest.mark.parametrize("group_limit,batches", [(50_000, 2), (1, 5)])
 def test_repeated_text_equals_brute_force(spark, group_limit, batches):
     draw, size = random.Random(9), 60
