@@ -200,39 +200,55 @@ class Page:
 
 def _subtree_rows(batches):
     for batch in batches:
-        keys, sites, contents, hashes = [], [], [], []
-        for key, site, source in zip(*(batch.column(i).to_pylist() for i in range(3))):
+        keys, sites, sections, contents, hashes = [], [], [], [], []
+        for key, site, section, source in zip(*(batch.column(i).to_pylist() for i in range(4))):
             page = Page(source)
             found = page.subtrees()
             content = xxhash.xxh64_intdigest(page.text().encode("utf-8", "surrogatepass")) - (1 << 63)
             keys += [key] * len(found)
             sites += [site] * len(found)
+            sections += [section] * len(found)
             contents += [content] * len(found)
             hashes += found
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, batch.schema.field(0).type), pa.array(sites, pa.string()), pa.array(contents, pa.int64()), pa.array(hashes, pa.int64())],
-            names=["page", "host", "content", "subtree"],
+            [
+                pa.array(keys, batch.schema.field(0).type),
+                pa.array(sites, pa.string()),
+                pa.array(sections, pa.string()),
+                pa.array(contents, pa.int64()),
+                pa.array(hashes, pa.int64()),
+            ],
+            names=["page", "host", "section", "content", "subtree"],
         )
 
 
 def page_templates(pages: DataFrame, id_column: str, least_pages: int, least_share: float) -> DataFrame:
-    """Subtrees of each page that recur across its host: ``page`` and ``templates``.
+    """Subtrees of each page that recur across its host or section: ``page`` and ``templates``.
 
-    A subtree is a template if it stands in at least ``least_pages`` different pages of the
-    host and in ``least_share`` of them. Copies of one page count as one, so an article that
+    A section is the first folder of a host's addresses, as large hosts differ from one to the
+    next. A subtree is a template if it stands in at least ``least_pages`` different pages of
+    the host or section and in ``least_share`` of them. Copies of one page count as one, so an article that
     was published many times isn't taken for a template. Pages without a host have none.
     """
     kind = pages.schema[id_column].dataType.simpleString()
     host = F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select(F.col(id_column).alias("page"), host.alias("host"), "html").where("host != ''")
-    subtrees = rows.mapInArrow(_subtree_rows, f"page {kind}, host string, content long, subtree long")
+    folder_name = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*(/[^/?#]+/)", 1)
+    rows = pages.select(
+        F.col(id_column).alias("page"), host.alias("host"), F.concat(host, folder_name).alias("section"), "html"
+    ).where("host != ''")
+    subtrees = rows.mapInArrow(_subtree_rows, f"page {kind}, host string, section string, content long, subtree long")
     folder = run_dir(pages.sparkSession, "page-subtrees")
     subtrees.write.parquet(f"{folder}/subtrees")
     subtrees = pages.sparkSession.read.parquet(f"{folder}/subtrees")
-    sizes = subtrees.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    spread = subtrees.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    spread = spread.where(F.col("n") >= least_pages).join(sizes, "host").where(F.col("n") >= least_share * F.col("pages"))
-    found = subtrees.join(spread, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
+
+    def recurring(within: str) -> DataFrame:
+        sizes = subtrees.select(within, "content").distinct().groupBy(within).agg(F.count("*").alias("pages"))
+        spread = subtrees.select(within, "subtree", "content").distinct().groupBy(within, "subtree").agg(F.count("*").alias("n"))
+        spread = spread.where(F.col("n") >= least_pages).join(sizes, within).where(F.col("n") >= least_share * F.col("pages"))
+        return subtrees.join(spread, [within, "subtree"]).select("page", "subtree")
+
+    both = recurring("host").unionByName(recurring("section"))
+    found = both.groupBy("page").agg(F.collect_set("subtree").alias("templates"))
     # Written down, its size is known, and Spark sends it to the pages instead of moving them if it is small.
     found.write.parquet(f"{folder}/templates")
     return pages.sparkSession.read.parquet(f"{folder}/templates")
@@ -242,7 +258,7 @@ def main_text(pages: DataFrame, id_column: str = "page_id", least_pages: int = 5
     """Extract the main text of every page (``url``, ``html``), adding the column ``text``.
 
     Menus, headers, footers, adverts, forms, comments and the like are known by their markup;
-    notices and other parts without telling markup by recurring across the pages of their host
+    notices and other parts without telling markup by recurring across their host or section
     (see :func:`page_templates`). Blocks of text are joined by a line break, and white space
     within a block is one space. Null or empty html gives an empty text; every row stays.
     """

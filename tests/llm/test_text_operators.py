@@ -172,6 +172,13 @@ def test_page_text_without_site_parts(spark):
     assert (found[8], found[9], found[10]) == ("", "a b\nc <d> <", "x")
 
 
+def test_notices_of_one_section_are_left_out(spark):
+    page = "<article><p>Text {0}<div>Notice of {1}</div></article>"
+    pages = [(i, f"http://a.example/{s}/{i}", page.format(i, s)) for i, s in enumerate(["news"] * 8 + ["blog"] * 9 + ["shop"] * 7)]
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(24)}
+
+
 @pytest.mark.parametrize(
     "source,text",
     [
