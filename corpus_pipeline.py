@@ -16,8 +16,13 @@ from deskroute.session import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language; fill in ``lang`` where it is missing."""
+    """Drop documents without any recognisable language; fill in ``lang`` where it is missing.
+
+    If no document tells its language, there is nothing to learn from: all with a letter stay as they are.
+    """
     model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_language", language.language_column(model, F.col("text"))["language"])
     kept = found.where(F.col("_language") != language.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from deskroute.llm import bpe, chat, components, decontamination, html_text, language, pii, repeated_text, simhash, toxicity, winnowing
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -105,6 +106,11 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert empty.predict("text")[0] == "und"
 
 
+def test_documents_without_any_label_stay(spark):
+    kept = corpus_pipeline.identify_language(spark, table(spark, ["One text", "été", "12 !", "", None]), "")
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (1, None)]
+
+
 def test_winnowing_keeps_its_guarantee():
     draw = random.Random(4)
     shared = sentence(draw, 8)[:27]
