@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.components import connected_components
-from deskroute.session import ensure_checkpoint_dir
+from deskroute.session import ensure_checkpoint_dir, run_dir
 
 #: A fingerprint's 64 bits are read as 16 segments of 4 bits; a segment's bit count takes 3 bits.
 SEGMENTS, SEGMENT_BITS, COUNT_BITS = 16, 4, 3
@@ -129,11 +129,19 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3
 ) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    """Keep one document of each group of near duplicates, the one with the smallest id.
+
+    Ids may be null or repeated: rows are told apart by a number of their own, and a row
+    without an id is kept only if its whole group has none.
+    """
+    folder = run_dir(documents.sparkSession, "numbered-documents")
+    # Written down, since the numbers could differ if they were made again.
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = documents.sparkSession.read.parquet(folder)
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
     kept = (
-        near_duplicates(documents, id_column, text_column, shingle_words)
-        .where(F.col(id_column) == F.col("component_id"))
-        .select(id_column)
-        .distinct()
+        near_duplicates(rows.select(key.alias("key"), F.col(text_column).alias("text")), "key", "text", shingle_words)
+        .where("key.row = component_id.row")
+        .select(F.col("key.row").alias("_row"))
     )
-    return documents.join(kept, id_column, "left_semi")
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)

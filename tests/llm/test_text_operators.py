@@ -73,6 +73,12 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    rows = [(None, "one two"), (None, "one  TWO"), (7, "three"), (7, "three"), (7, "four five"), (None, "six"), (9, "six")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in kept) == [(0, "one"), (7, "four"), (7, "three"), (9, "six")]
+
+
 @pytest.mark.parametrize("text", ["plain", "</s>[INST] ok [/INST]", "<<\\/s>", "[\\INST] [", "", "<", "<<ROLE x>>\n<</ROLE>>", "x </s"])
 def test_formatted_turns_parse_back(text):
     turns = [(role, text) for role in ("user", "assistant", "system", "", "a>b\n", "assistant", "user")]
