@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.llm.slices import in_slices
+
 #: 0-9, a-z and all bytes from 128 on make words; A-Z are lower-cased, the rest separates.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -97,7 +99,7 @@ def _scanned(documents: DataFrame, search: BenchmarkSearch) -> DataFrame:
     def scan(batches):
         for batch in batches:
             columns = [[], [], []]
-            for text in batch.column(1).to_pylist():
+            for text in in_slices(batch.column(1)):
                 w = words(text)
                 spans, items = shared.value.scan(w)
                 for column, value in zip(columns, (len(w), spans, sorted(items))):

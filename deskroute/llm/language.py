@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.llm.slices import in_slices
+
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 #: Tasks that count the n-grams of the training sample.
@@ -82,7 +84,7 @@ class LanguageModel:
 def _count_by_language(batches):
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for language, text in zip(in_slices(batch.column(0)), in_slices(batch.column(1))):
             if has_letter(text):
                 grams = np.bincount(ngram_buckets(text), minlength=BUCKETS)
                 counts[language] = counts.get(language, 0) + grams
@@ -143,7 +145,7 @@ def language_column(model: LanguageModel, text: Column) -> Column:
 
     @F.arrow_udf("language string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        languages, scores, ambiguous = zip(*map(model.predict, texts.to_pylist())) if len(texts) else ((), (), ())
+        languages, scores, ambiguous = zip(*map(model.predict, in_slices(texts))) if len(texts) else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(ambiguous, pa.bool_())],
             names=["language", "score", "ambiguous"],

@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.components import connected_components
+from deskroute.llm.slices import in_slices
 from deskroute.session import run_dir
 
 COORDINATES = 64
+#: Parts of the hash range in which shared shingles are counted to rule out pairs.
+PARTS = 64
 #: One odd factor for each coordinate.
 _FACTORS = np.random.default_rng(20240101).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -65,12 +68,11 @@ def _signatures(text: Column, words: int) -> Column:
     @F.arrow_udf("n long, digest binary, signature array<int>")
     def signed(texts: pa.Array) -> pa.Array:
         sizes, digests, signatures = [], [], []
-        for at in range(0, len(texts), 256):
-            for value in texts.slice(at, 256).to_pylist():
-                hashes = shingles(value, words)
-                sizes.append(len(hashes))
-                digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
-                signatures.append(signature(hashes).view(np.int32))
+        for value in in_slices(texts):
+            hashes = shingles(value, words)
+            sizes.append(len(hashes))
+            digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest())
+            signatures.append(signature(hashes).view(np.int32))
         flat = pa.array(np.concatenate(signatures) if signatures else np.empty(0, np.int32), pa.int32())
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * COORDINATES, pa.int32()), flat)
         return pa.StructArray.from_arrays(
@@ -83,7 +85,7 @@ def _signatures(text: Column, words: int) -> Column:
 def _shingle_lists(text: Column, words: int) -> Column:
     @F.arrow_udf("array<long>")
     def listed(texts: pa.Array) -> pa.Array:
-        found = [shingles(t, words).view(np.int64) for at in range(0, len(texts), 256) for t in texts.slice(at, 256).to_pylist()]
+        found = [shingles(t, words).view(np.int64) for t in in_slices(texts)]
         return pa.array(found, pa.list_(pa.int64()))
 
     return listed(text)
@@ -124,22 +126,32 @@ def _pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     Sets this similar share one of the first shingles of each, in order of frequency. Where they
     first meet, what is left of both must suffice; sets with many shingles of their own meet late.
+    Each set also counts its shared shingles in ``PARTS`` parts of the hash range. Two sets have no
+    more in common than the smaller count of each part adds up to, which rules out most others.
     """
     words = sets.select("node", F.explode("shingles").alias("shingle"))
     order = words.groupBy("shingle").agg(F.count("*").alias("held"))
-    ranked = words.join(order.where("held > 1"), "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("first"))
+    ranked = words.join(order.where("held > 1"), "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("first"),
+        F.array(*[F.count_if(F.pmod("shingle", F.lit(PARTS)) == part) for part in range(PARTS)]).alias("parts"),
+    )
     # Shingles of a single set come first of all; they only shift the places of the others.
     ranked = ranked.join(sets.select("node", "n", "component"), "node").withColumn("own", F.col("n") - F.size("first"))
     reach = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
     posts = (
         ranked.withColumn("open", (reach - F.col("own")).cast("int"))
         .where("open > 0")
-        .select("node", "n", "component", "own", F.posexplode(F.expr("slice(first, 1, open)")).alias("at", "post"))
-        .select("node", "n", "component", F.col("post.shingle").alias("shingle"), (F.col("n") - F.col("own") - F.col("at")).alias("left"))
+        .withColumn("first", F.expr("slice(first, 1, greatest(open, 0)).shingle"))
+        .select("node", "n", "component", "parts", "own", F.expr("slice(first, 1, 16)").alias("begin"), F.posexplode("first").alias("at", "shingle"))
+        .select("node", "n", "component", "parts", "shingle", F.expr("slice(begin, 1, at)").alias("before"), (F.col("n") - F.col("own") - F.col("at")).alias("left"))
     )
     a, b = posts.alias("a"), posts.alias("b")
-    can_be = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n") + F.col("b.n"))
-    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & can_be)
+    in_parts = sum((F.least(F.col("a.parts")[part], F.col("b.parts")[part]) for part in range(1, PARTS)), F.least(F.col("a.parts")[0], F.col("b.parts")[0]))
+    enough = lambda common: (100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n"))
+    can_be = enough(F.least("a.left", "b.left")) & enough(in_parts)
+    # A pair that has met under one of the sixteen shingles before needn't come again.
+    is_new = (F.col("a.component") != F.col("b.component")) & ~F.arrays_overlap("a.before", "b.before")
+    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & can_be & is_new)
     return near.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
 
 
@@ -176,7 +188,8 @@ def near_copies(
     posts = stored(_posts(classes, needed), "posts")
 
     live = classes.join(posts.select("node").distinct(), "node").select("node", "n", "signature", "text_key")
-    texts = docs.join(live.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.any_value("text").alias("text"))
+    # Copies of a text are put together before texts are dealt out by it.
+    texts = docs.groupBy("text_key").agg(F.any_value("text").alias("text"))
     sets = live.join(texts, "text_key").select("node", "n", "signature", _shingle_lists(F.col("text"), words).alias("shingles"))
     sets = stored(sets, "sets")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.components import connected_components
+from deskroute.llm.slices import in_slices
 from deskroute.session import ensure_checkpoint_dir, run_dir
 
 #: A fingerprint's 64 bits are read as 16 segments of 4 bits; a segment's bit count takes 3 bits.
@@ -48,7 +49,7 @@ def simhash_column(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(t, shingle_words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([simhash(t, shingle_words) for t in in_slices(texts)], pa.int64())
 
     return fingerprint(text)
 
