@@ -22,7 +22,8 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -36,7 +37,6 @@ from pyspark.sql import functions as F
 
 from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
-from deskroute.session import cached
 from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
 
@@ -259,19 +259,63 @@ MAX_BROADCAST_WEIGHTS = 100_000_000
 
 # Iterative learners run one Spark job per pass, so tiny partitions only add task overhead.
 ROWS_PER_FIT_PARTITION = 100_000
-MIN_FIT_PARTITIONS = 8
+
+
+def fit_partitions(rows: int) -> int:
+    """How many partitions to fit on: small inputs get up to 8, large ones grow with their rows."""
+    return max(1, min(8, rows // 1000), math.ceil(rows / ROWS_PER_FIT_PARTITION))
 
 
 def placed_for_fitting(training: DataFrame, rows: int) -> DataFrame:
     """Place and order training rows by their content alone.
 
     Random forests draw their samples by partition and position. With places that depend on
-    the rows only, a fit gives the same model on any cluster and for any file layout.
+    the rows only, a fit gives the same model on any cluster and for any file layout. Equal
+    rows are numbered, so that many of them (such as empty texts) spread over all partitions.
     """
-    place = F.xxhash64("assignee", WORDS)
-    count = max(MIN_FIT_PARTITIONS, math.ceil(rows / ROWS_PER_FIT_PARTITION))
-    placed = training.select("assignee", WORDS, place.alias("_place"))
-    return placed.repartition(count, "_place").sortWithinPartitions("_place").drop("_place")
+    equal = training.groupBy("assignee", WORDS).agg(F.count(F.lit(1)).alias("_n"))
+    rows_again = equal.select("assignee", WORDS, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_copy"))
+    placed = rows_again.select("assignee", WORDS, F.xxhash64("assignee", WORDS, "_copy").alias("_place"))
+    return placed.repartition(fit_partitions(rows), "_place").sortWithinPartitions("_place").drop("_place")
+
+
+class PreparedTraining:
+    """Training rows turned into features once, for any number of fits of different learners.
+
+    ``order`` gives the class numbering; every class in it must occur in ``training``. The
+    features stay cached until :meth:`release`.
+    """
+
+    def __init__(self, training: DataFrame, order: list[tuple[str, int]], num_features: int = NUM_BUCKETS):
+        self.order = order
+        self.num_features = num_features
+        labels = [label for label, _ in order]
+        self.stages = [
+            StringIndexerModel.from_labels(labels, inputCol="assignee", outputCol=LABEL, handleInvalid="error"),
+            HashingTF(numFeatures=num_features, inputCol=WORDS, outputCol=TF),
+        ]
+        placed = placed_for_fitting(training, sum(n for _, n in order))
+        counted = PipelineModel(stages=self.stages).transform(placed).select(LABEL, TF)
+        counted.persist(StorageLevel.MEMORY_AND_DISK)
+        self.idf = IDF(minDocFreq=0, inputCol=TF, outputCol=FEATURES).fit(counted)
+        self.rows = self.idf.transform(counted).select(LABEL, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows.count()
+        counted.unpersist()
+
+    def fit(self, algorithm: str, stopwords: list[str], settings: LearnerSettings) -> Router:
+        model = make_learner(algorithm, settings).fit(self.rows)
+        return assembled_router(algorithm, self.stages[1], self.idf, model, self.order, stopwords)
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def assembled_router(algorithm: str, tf, weighting, model, order: list[tuple[str, int]], stopwords: list[str]) -> Router:
+    """Put the fitted stages behind the cleaner: hashing, IDF weighting, learner, label decoding."""
+    labels = [label for label, _ in order]
+    decoder = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=labels)
+    serving = PipelineModel(stages=[cleaning_stage(stopwords), tf, weighting, model, decoder])
+    return Router(serving, algorithm, labels, stopwords, tf.getNumFeatures(), None, [n for _, n in order])
 
 
 def fit_router(
@@ -289,19 +333,8 @@ def fit_router(
     check_algorithm(algorithm)
     s = settings or LearnerSettings()
     order = label_order if label_order is not None else fit_label_order(training)
-    labels = [label for label, _ in order]
-    indexer = StringIndexerModel.from_labels(
-        labels, inputCol="assignee", outputCol=LABEL, handleInvalid="error"
-    )
-    stages = [
-        indexer,
-        HashingTF(numFeatures=s.num_features, inputCol=WORDS, outputCol=TF),
-        IDF(minDocFreq=0, inputCol=TF, outputCol=FEATURES),
-        make_learner(algorithm, s),
-        IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=labels),
-    ]
-    with cached(placed_for_fitting(training, sum(n for _, n in order))) as rows:
-        fitted = Pipeline(stages=stages).fit(rows)
-    words = list(stopwords or [])
-    serving = PipelineModel(stages=[cleaning_stage(words), *fitted.stages[1:]])
-    return Router(serving, algorithm, labels, words, s.num_features, None, [n for _, n in order])
+    prepared = PreparedTraining(training, order, s.num_features)
+    try:
+        return prepared.fit(algorithm, list(stopwords or []), s)
+    finally:
+        prepared.release()

@@ -4,6 +4,8 @@ Layout under a base folder::
 
     <base>/<algorithm>/<version>/model      the router's PipelineModel
     <base>/<algorithm>/<version>/stopwords  the stop list, one word per row
+    <base>/<algorithm>/<version>/counts     word counts by office, and
+    <base>/<algorithm>/<version>/tickets    those of each ticket, if later builds are to update it
     <base>/versions/<version>               an empty file that marks the number as taken
     <base>/releases/                        one Parquet row per save or publication
 
@@ -99,6 +101,19 @@ class ModelStore:
         )
         return rel_path
 
+    def save_table(self, table: DataFrame, rel_path: str) -> DataFrame:
+        """Keep a table beside a model, such as the counts it was fitted on, and read it back."""
+        table.write.parquet(f"{self.base}/{rel_path}")
+        return self.read_table(rel_path)
+
+    def read_table(self, rel_path: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.base}/{rel_path}")
+
+    def announce(self, version: int, algorithm: str, rel_path: str, build_id: int | None = None) -> None:
+        """Publish a version whose files are complete."""
+        now = dt.datetime.now(dt.timezone.utc)
+        self._append(version, algorithm, build_id, rel_path, now, now)
+
     def register(self, releases: DataFrame) -> None:
         """Append release rows (``version, algorithm, build_id, path, saved_at, published_at``)."""
         releases.select(*RELEASE_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.release_log)

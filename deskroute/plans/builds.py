@@ -19,7 +19,7 @@ from deskroute import ALGORITHMS, DEFAULT_ALGORITHM
 from deskroute.operators import metrics
 from deskroute.operators.corpus import training_rows
 from deskroute.operators.crossval import cross_validate as run_cross_validation
-from deskroute.operators.crossval import smoothing_grid
+from deskroute.operators.crossval import PreparedFolds, smoothing_grid
 from deskroute.operators.router import (
     CONFIDENCE,
     PREDICTED,
@@ -78,12 +78,14 @@ def fit_and_measure(
     stopwords: list[str],
     algorithm: str,
     grid: list[LearnerSettings] | None = None,
+    prepared: PreparedFolds | None = None,
 ) -> tuple[Router, dict[str, float]]:
     """Cross-validate, refit the best setting on all rows and measure it on them.
 
-    ``training`` holds ``id``, ``assignee`` and ``_words`` and should be cached.
+    ``training`` holds ``id``, ``assignee`` and ``_words`` and should be cached. Several builds
+    on the same rows can share ``prepared``.
     """
-    cv = run_cross_validation(spark, training, algorithm, grid or [LearnerSettings()], stopwords)
+    cv = run_cross_validation(spark, training, algorithm, grid or [LearnerSettings()], stopwords, prepared=prepared)
     return cv.model, training_metrics(cv.model, training) | {"cv_f_measure": cv.best_average}
 
 
