@@ -5,7 +5,8 @@ A router is one ``PipelineModel`` whose stages are
 1. a ``SQLTransformer`` holding the cleaner and its stop list (text -> ``_words``),
 2. ``HashingTF`` (MurmurHash3 x86-32, seed 42, non-negative modulo the bucket count),
 3. ``IDFModel`` with ``ln((N + 1) / (df + 1))`` weights and no length normalisation,
-4. the learner's model (naive Bayes, tree, forest or one-vs-rest logistic regression),
+4. the learner's model (naive Bayes, tree or forest; a one-vs-rest router keeps its weights
+   beside the pipeline instead),
 5. ``IndexToString`` holding the label order (class number -> assignee).
 
 The pipeline is self-contained: saving it keeps the stop list and label order, and
@@ -26,9 +27,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LogisticRegression,
     NaiveBayes,
-    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexerModel
@@ -39,6 +38,7 @@ from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
 from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
+from deskroute.operators.one_vs_rest import fit_one_vs_rest
 
 WORDS, TF, FEATURES, LABEL = "_words", "_tf", "_features", "_label"
 RAW, PROBABILITY, PREDICTION, PREDICTED = "_raw", "_probability", "_prediction", "_predicted"
@@ -66,7 +66,6 @@ class LearnerSettings:
     max_iter: int = 10
     tol: float = 1e-6
     seed: int = DEFAULT_SEED
-    parallelism: int = 8
 
     def describe(self, algorithm: str) -> str:
         names = {
@@ -112,23 +111,7 @@ def make_learner(algorithm: str, s: LearnerSettings):
             rawPredictionCol=RAW,
             **common,
         )
-    if algorithm == "one-vs-rest":
-        # The one-vs-rest model reads each binary model's margins from its own raw
-        # prediction column name, so the binary learner writes to the same column.
-        binary = LogisticRegression(
-            maxIter=s.max_iter,
-            tol=s.tol,
-            fitIntercept=True,
-            regParam=0.0,
-            elasticNetParam=0.0,
-            rawPredictionCol=RAW,
-            probabilityCol="_binary_probability",
-            predictionCol="_binary_prediction",
-        )
-        return OneVsRest(
-            classifier=binary, rawPredictionCol=RAW, parallelism=s.parallelism, **common
-        )
-    raise ValueError(check_algorithm(algorithm))
+    raise ValueError(f"{algorithm!r} has no MLlib learner")
 
 
 def cleaning_stage(stopwords: list[str], text_col: str = "description") -> SQLTransformer:
@@ -146,6 +129,8 @@ class Router:
     num_features: int = NUM_BUCKETS
     version: int | None = None
     label_rows: list[int] = field(default_factory=list)
+    #: Of a one-vs-rest router: a column for each class, a row for each bucket and one for intercepts.
+    weights: np.ndarray | None = field(default=None, repr=False, compare=False)
     _margin_function: Callable | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
@@ -187,20 +172,14 @@ class Router:
     def _one_vs_rest(self, rows: DataFrame) -> DataFrame:
         """Score every class's binary model in one pass over each row's sparse features.
 
-        The fitted one-vs-rest model applies its K binary models one projection at a
-        time; here their weights form one K x buckets matrix, shared with the tasks as a
-        broadcast variable, and an Arrow-batched function computes all K margins from
-        each row's stored entries. The largest margin wins, ties to the lower class.
+        The weights are shared with the tasks as a broadcast variable, and an Arrow-batched
+        function computes all margins from each row's stored entries. The largest margin
+        wins, ties to the lower class.
         """
-        if len(self.learner_model.models) * self.num_features > MAX_BROADCAST_WEIGHTS:
-            # Too many classes to share one weight matrix: MLlib's per-class transform.
-            return PipelineModel(stages=self.model.stages[1:]).transform(rows).withColumn(
-                RAW, as_array(RAW)
-            )
         feats = PipelineModel(stages=self.model.stages[1:3]).transform(rows)
         if self._margin_function is None:
             # Kept, so that all batches of a stream share one broadcast of the weights.
-            self._margin_function = margin_function(feats.sparkSession, self.learner_model)
+            self._margin_function = margin_function(feats.sparkSession, self.weights)
         score = self._margin_function
         entries = vector_entries(FEATURES, "i", "v")
         out = feats.withColumn(RAW, score(entries["i"], entries["v"]))
@@ -211,15 +190,13 @@ class Router:
         )
 
 
-def margin_function(spark, ovr_model, values_at_a_time: int = 1 << 24):
-    """A pandas UDF ``(indices, values) -> margins`` for a fitted one-vs-rest model.
+def margin_function(spark, weights: np.ndarray, values_at_a_time: int = 1 << 24):
+    """A pandas UDF ``(indices, values) -> margins`` for the weights of a one-vs-rest router.
 
     Rows are scored in chunks whose entries times classes stay near ``values_at_a_time``,
     which bounds a task's memory however many classes there are.
     """
-    weights = np.vstack([m.coefficients.toArray() for m in ovr_model.models]).T.copy()
-    intercepts = np.array([m.intercept for m in ovr_model.models])
-    shared = spark.sparkContext.broadcast((weights, intercepts))
+    shared = spark.sparkContext.broadcast((weights[:-1], weights[-1]))
 
     @F.pandas_udf("array<double>")
     def margins(indices: pd.Series, values: pd.Series) -> pd.Series:
@@ -253,9 +230,9 @@ def winner_confidence(algorithm: str) -> Column:
     return element(PROBABILITY, F.col(PREDICTION))
 
 
-# The one-vs-rest weight matrix (classes x buckets doubles) is broadcast only up to this
-# many entries (about 800 MB).
-MAX_BROADCAST_WEIGHTS = 100_000_000
+# One-vs-rest weights (classes x buckets) are shared with every task. More than this many
+# (about 800 MB) are refused before a fit; other learners have no such limit.
+MAX_SHARED_WEIGHTS = 100_000_000
 
 # Iterative learners run one Spark job per pass, so tiny partitions only add task overhead.
 ROWS_PER_FIT_PARTITION = 100_000
@@ -303,6 +280,14 @@ class PreparedTraining:
         counted.unpersist()
 
     def fit(self, algorithm: str, stopwords: list[str], settings: LearnerSettings) -> Router:
+        if algorithm == "one-vs-rest":
+            classes = len(self.order)
+            if classes * self.num_features > MAX_SHARED_WEIGHTS:
+                raise ValueError(f"one-vs-rest takes at most {MAX_SHARED_WEIGHTS} weights; use fewer buckets")
+            weights = fit_one_vs_rest(self.rows, LABEL, FEATURES, classes, self.num_features, settings.max_iter, settings.tol)
+            router = assembled_router(algorithm, self.stages[1], self.idf, None, self.order, stopwords)
+            router.weights = weights
+            return router
         model = make_learner(algorithm, settings).fit(self.rows)
         return assembled_router(algorithm, self.stages[1], self.idf, model, self.order, stopwords)
 
@@ -314,7 +299,8 @@ def assembled_router(algorithm: str, tf, weighting, model, order: list[tuple[str
     """Put the fitted stages behind the cleaner: hashing, IDF weighting, learner, label decoding."""
     labels = [label for label, _ in order]
     decoder = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED, labels=labels)
-    serving = PipelineModel(stages=[cleaning_stage(stopwords), tf, weighting, model, decoder])
+    learned = [] if model is None else [model]
+    serving = PipelineModel(stages=[cleaning_stage(stopwords), tf, weighting, *learned, decoder])
     return Router(serving, algorithm, labels, stopwords, tf.getNumFeatures(), None, [n for _, n in order])
 
 

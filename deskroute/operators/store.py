@@ -4,6 +4,7 @@ Layout under a base folder::
 
     <base>/<algorithm>/<version>/model      the router's PipelineModel
     <base>/<algorithm>/<version>/stopwords  the stop list, one word per row
+    <base>/<algorithm>/<version>/weights    one-vs-rest weights, a row for each class
     <base>/<algorithm>/<version>/counts     word counts by office, and
     <base>/<algorithm>/<version>/tickets    those of each ticket, if later builds are to update it
     <base>/versions/<version>               an empty file that marks the number as taken
@@ -20,15 +21,15 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.feature import IndexToString
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskroute.operators.router import FEATURES, PREDICTION, RAW, Router, check_algorithm
+from deskroute.operators.router import Router, check_algorithm
 from deskroute.schemas import RELEASE_SCHEMA
 
 
@@ -60,11 +61,17 @@ class ModelStore:
 
     def take_version(self) -> int:
         """The next free version number, which no other save gets."""
-        version = self.next_version()
+        return self.take_versions(1)[0]
+
+    def take_versions(self, count: int) -> list[int]:
+        """The next ``count`` free version numbers, in order."""
+        version, taken = self.next_version(), []
         with _TAKING_VERSION:
-            while not self._create(f"{self.base}/versions/{version}"):
+            while len(taken) < count:
+                if self._create(f"{self.base}/versions/{version}"):
+                    taken.append(version)
                 version += 1
-        return version
+        return taken
 
     def _create(self, file: str) -> bool:
         """Create an empty file; False if it exists already."""
@@ -99,6 +106,9 @@ class ModelStore:
         self.spark.createDataFrame([(w,) for w in router.stopwords], "word string").coalesce(1).write.parquet(
             f"{path}/stopwords"
         )
+        if router.weights is not None:
+            rows = [(k, column.tolist()) for k, column in enumerate(router.weights.T)]
+            self.save_table(self.spark.createDataFrame(rows, "class int, weights array<double>"), f"{rel_path}/weights")
         return rel_path
 
     def save_table(self, table: DataFrame, rel_path: str) -> DataFrame:
@@ -141,12 +151,15 @@ class ModelStore:
     def load_path(self, rel_path: str, algorithm: str, version: int | None = None) -> Router:
         path = f"{self.base}/{rel_path}"
         model = PipelineModel.load(f"{path}/model")
-        _align_columns(model)
         words = [r.word for r in self.spark.read.parquet(f"{path}/stopwords").collect()]
         decoder = model.stages[-1]
         labels = list(decoder.getLabels()) if isinstance(decoder, IndexToString) else []
         num_features = model.stages[1].getNumFeatures()
-        return Router(model, algorithm, labels, sorted(words), num_features, version)
+        router = Router(model, algorithm, labels, sorted(words), num_features, version)
+        if algorithm == "one-vs-rest":
+            rows = self.read_table(f"{rel_path}/weights").orderBy("class").collect()
+            router.weights = np.array([row["weights"] for row in rows]).T
+        return router
 
     def load(self, version: int) -> Router:
         row = self.releases().where(F.col("version") == version).first()
@@ -175,17 +188,3 @@ class ModelStore:
             rel = rel.where(F.col("published_at") <= F.lit(at))
         top = rel.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
         return None if top is None else int(top.version)
-
-
-def _align_columns(model: PipelineModel) -> None:
-    """Restore the learner's column names on a reloaded one-vs-rest model.
-
-    Its binary models are saved with their own default column names; the wrapper reads
-    their margins from its raw prediction column, so both are set to the same name.
-    """
-    learner = model.stages[3] if len(model.stages) > 3 else None
-    if isinstance(learner, OneVsRestModel):
-        learner.setRawPredictionCol(RAW).setPredictionCol(PREDICTION).setFeaturesCol(FEATURES)
-        for binary in learner.models:
-            binary.setRawPredictionCol(RAW).setFeaturesCol(FEATURES)
-            binary.setProbabilityCol("_binary_probability").setPredictionCol("_binary_prediction")
