@@ -11,6 +11,7 @@ from deskroute.functions.vectors import as_array
 from deskroute.operators.counts import FOLD
 from deskroute.operators.crossval import PreparedFolds
 from deskroute.operators.router import RAW, WORDS, LearnerSettings
+from deskroute.session import ensure_checkpoint_dir
 
 #: Doubts are counted in steps of this size to find where the strongest ones begin.
 DOUBT_STEP = 0.01
@@ -52,6 +53,7 @@ def suspect_labels(folds: PreparedFolds, share: float = 0.12) -> DataFrame:
     Only tickets that another office explains better are suspected. The limit lies between two
     steps of doubt, so that a rerun gives the same tickets.
     """
+    ensure_checkpoint_dir(folds.rows.sparkSession)
     doubts = label_doubts(folds).persist()
     try:
         steps = doubts.groupBy(F.floor(F.col("doubt") / DOUBT_STEP).alias("step")).agg(F.count(F.lit(1)).alias("n"))
