@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskroute.operators.router import Router
-from deskroute.operators.routing import route_without_model
 from deskroute.operators.store import ModelStore
 from deskroute.plans.models import fit_from_tables
 from deskroute.schemas import TICKET_COLUMNS
 from deskroute.session import run_dir
 from deskroute.sources.messages import classify_messages
 from deskroute.sources.tables import read_table
-from deskroute.streaming.sink import routed_messages, run_to_end, write_exactly_once
-from deskroute.streaming.source import read_messages, ticket_stream, unique_messages
-from deskroute.streaming.swap import FixedRouter, SwappingRouter, run_handler, versions_in_force
+from deskroute.streaming.results import BatchResults
+from deskroute.streaming.source import read_messages
+from deskroute.streaming.swap import (
+    FixedRouter,
+    PassThrough,
+    SwappingRouter,
+    TicketDecoder,
+    run_handler,
+    versions_in_force,
+)
 
 MESSAGES = "ticket_message"
 
@@ -45,9 +51,9 @@ def message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed tickets decoded once per new-ticket message, via a checkpointed stream."""
     work = run_dir(spark, "ticket_stream")
-    q = write_exactly_once(ticket_stream(message_stream(spark, tables_dir)), f"{work}/out", f"{work}/checkpoint")
-    run_to_end(q)
-    return spark.read.parquet(f"{work}/out")
+    results = BatchResults(spark, f"{work}/results")
+    run_handler(message_stream(spark, tables_dir), TicketDecoder(results), f"{work}/checkpoint")
+    return results.read("tickets").drop("batch")
 
 
 def validate_ticket_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -64,31 +70,26 @@ def validate_ticket_messages(spark: SparkSession, tables_dir: str, quarantine: s
 def routed_ticket_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded tickets, passed through with probability 0.0, published as outgoing messages."""
     work = run_dir(spark, "routed_sink")
-    tickets = ticket_stream(message_stream(spark, tables_dir))
-    out = routed_messages(route_without_model(tickets, keep=["message_id"]))
-    run_to_end(write_exactly_once(out, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    results = BatchResults(spark, f"{work}/results")
+    run_handler(message_stream(spark, tables_dir), PassThrough(results), f"{work}/checkpoint")
+    return results.read("outbox").drop("batch")
 
 
-def run_routing(spark: SparkSession, tables_dir: str, router: Router) -> str:
-    """Route the ticket stream with ``router``.
-
-    Returns the folder that holds the routed tickets (``out``), the messages sent for them
-    (``outbox``) and the bad bodies (``quarantine``).
-    """
+def run_routing(spark: SparkSession, tables_dir: str, router: Router) -> BatchResults:
+    """Route the ticket stream with ``router``: tables ``routed``, ``outbox`` and ``quarantine``."""
     work = run_dir(spark, "route_stream")
-    handler = FixedRouter(router, f"{work}/out", f"{work}/quarantine", f"{work}/outbox")
-    run_handler(unique_messages(message_stream(spark, tables_dir)), handler, f"{work}/checkpoint")
-    return work
+    results = BatchResults(spark, f"{work}/results")
+    run_handler(message_stream(spark, tables_dir), FixedRouter(results, router), f"{work}/checkpoint")
+    return results
 
 
-def routed_tickets(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/out").select("message_id", *TICKET_COLUMNS, "probability")
+def routed_tickets(results: BatchResults) -> DataFrame:
+    return results.read("routed").select("message_id", *TICKET_COLUMNS, "probability")
 
 
 def route_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route the ticket stream with one naive Bayes router; returns the routed tickets."""
-    return routed_tickets(spark, run_routing(spark, tables_dir, fit_from_tables(spark, tables_dir).router))
+    return routed_tickets(run_routing(spark, tables_dir, fit_from_tables(spark, tables_dir).router))
 
 
 def publish_routed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +97,7 @@ def publish_routed_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``assignee`` and ``probability`` repeat the predicted office and its probability in ``body``.
     """
-    work = run_routing(spark, tables_dir, fit_from_tables(spark, tables_dir).router)
-    sent = spark.read.parquet(f"{work}/outbox")
+    sent = run_routing(spark, tables_dir, fit_from_tables(spark, tables_dir).router).read("outbox")
     return sent.select(
         "message_id",
         "kind",
@@ -136,7 +136,7 @@ def routing_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     time form a month of their own, null.
     """
     router = fit_from_tables(spark, tables_dir).router
-    routed = routed_tickets(spark, run_routing(spark, tables_dir, router))
+    routed = routed_tickets(run_routing(spark, tables_dir, router))
     month = F.trunc(F.to_utc_timestamp("created_at", F.current_timezone()), "month").alias("month")
     counts = routed.groupBy(month, "assignee").agg(F.count(F.lit(1)).alias("n"))
     months = counts.groupBy("month").agg(
@@ -178,18 +178,18 @@ def tickets_per_model_version(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def run_model_swap(spark: SparkSession, tables_dir: str, store: ModelStore) -> str:
-    """Route the ticket stream with the versions of ``store``; returns the folder of its results."""
+def run_model_swap(spark: SparkSession, tables_dir: str, store: ModelStore) -> BatchResults:
+    """Route the ticket stream with the versions of ``store``: tables as in :func:`run_routing`, and ``releases``."""
     work = run_dir(spark, "route_model_swap")
-    handler = SwappingRouter(store, f"{work}/out", f"{work}/state", f"{work}/quarantine", f"{work}/outbox")
-    run_handler(unique_messages(message_stream(spark, tables_dir)), handler, f"{work}/checkpoint")
-    return work
+    results = BatchResults(spark, f"{work}/results")
+    run_handler(message_stream(spark, tables_dir), SwappingRouter(results, store), f"{work}/checkpoint")
+    return results
 
 
 def route_with_model_swap(spark: SparkSession, tables_dir: str, store: ModelStore) -> DataFrame:
     """Route the ticket stream, each ticket with the version of ``store`` in force at arrival."""
-    work = run_model_swap(spark, tables_dir, store)
-    return spark.read.parquet(f"{work}/out").select("message_id", "model_version", "assignee", "probability")
+    routed = run_model_swap(spark, tables_dir, store).read("routed")
+    return routed.select("message_id", "model_version", "assignee", "probability")
 
 
 def batch_versions(spark: SparkSession, tables_dir: str, store: ModelStore) -> DataFrame:
@@ -197,13 +197,12 @@ def batch_versions(spark: SparkSession, tables_dir: str, store: ModelStore) -> D
 
     Tickets that came before any publication are counted under a null version.
     """
-    work = run_model_swap(spark, tables_dir, store)
-    used = spark.read.parquet(f"{work}/out").groupBy("batch", "model_version").agg(F.count(F.lit(1)).alias("n"))
-    recorded = spark.read.parquet(f"{work}/state/releases").where(F.col("published_at").isNotNull())
+    results = run_model_swap(spark, tables_dir, store)
+    used = results.read("routed").groupBy("batch", "model_version").agg(F.count(F.lit(1)).alias("n"))
+    recorded = results.read("releases").where(F.col("published_at").isNotNull())
     known = recorded.select("batch", F.col("version").alias("model_version"), "published_at", F.lit(0).alias("n"))
     return (
         known.unionByName(used.withColumn("published_at", F.lit(None).cast("timestamp")))
-        .groupBy(F.col("batch").cast("bigint").alias("batch_id"), "model_version")
+        .groupBy(F.col("batch").alias("batch_id"), "model_version")
         .agg(F.max("published_at").alias("published_at"), F.sum("n").alias("tickets"))
     )
-

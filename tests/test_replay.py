@@ -12,6 +12,7 @@ from deskroute.plans.requests import process_requests, route_with_retraining
 from deskroute.plans.stream_jobs import batch_versions, ticket_stream_source
 from deskroute.session import run_dir
 from deskroute.sources.tables import read_table
+from deskroute.streaming.results import BatchResults
 from deskroute.streaming.swap import SwappingRouter
 
 
@@ -41,37 +42,41 @@ def test_build_topic_resumes_without_repeating(spark, small):
     assert {r.build_id for r in store.releases().collect()} == {None, 7}
 
 
-def test_replayed_batch_keeps_its_versions(spark, small):
+def test_finished_batch_keeps_its_versions(spark, small):
     work = run_dir(spark, "replay_test")
     store = ModelStore(spark, f"{work}/models")
     router = fit_from_tables(spark, small).router
     early = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
     store.save(router, published_at=early)
-    handler = SwappingRouter(store, f"{work}/out", f"{work}/state")
-    batch = read_table(spark, small, "ticket_message").dropDuplicates(["message_id"])
-    handler(batch, 0)
-    first = {r.message_id: r.model_version for r in spark.read.parquet(f"{work}/out/batch=0").collect()}
+    results = BatchResults(spark, f"{work}/results")
+    handler = SwappingRouter(results, store)
+    messages = read_table(spark, small, "ticket_message")
+    even, odd = messages.where("message_id % 2 = 0"), messages.where("message_id % 2 = 1")
+    handler(even, 0)
+    first = {r.message_id: r.model_version for r in results.read("routed").collect()}
     assert set(first.values()) == {1}
     # A newer version is published, then batch 0 is replayed: it must keep version 1.
     store.save(router, published_at=early + dt.timedelta(days=1))
-    handler(batch, 0)
-    again = {r.message_id: r.model_version for r in spark.read.parquet(f"{work}/out/batch=0").collect()}
-    assert again == first
+    handler(even, 0)
+    again = results.read("routed").collect()
+    assert {r.message_id: r.model_version for r in again} == first and len(again) == len(first)
     # A new batch sees the new version.
-    handler(batch, 1)
-    later = {r.model_version for r in spark.read.parquet(f"{work}/out/batch=1").collect()}
+    handler(odd, 1)
+    later = {r.model_version for r in results.read("routed").where("batch = 1").collect()}
     assert later == {2}
 
 
 def test_tickets_before_any_model_pass_or_drop(spark, small):
     work = run_dir(spark, "missing_model_test")
     store = ModelStore(spark, f"{work}/models")
-    batch = read_table(spark, small, "ticket_message").dropDuplicates(["message_id"])
-    SwappingRouter(store, f"{work}/pass", f"{work}/s1")(batch, 0)
-    passed = spark.read.parquet(f"{work}/pass/batch=0").collect()
+    batch = read_table(spark, small, "ticket_message")
+    results = BatchResults(spark, f"{work}/pass")
+    SwappingRouter(results, store)(batch, 0)
+    passed = results.read("routed").collect()
     assert passed and all(r.probability == 0.0 and r.model_version is None for r in passed)
-    SwappingRouter(store, f"{work}/drop", f"{work}/s2", on_missing_model="drop")(batch, 0)
-    assert spark.read.parquet(f"{work}/drop/batch=0").count() == 0
+    results = BatchResults(spark, f"{work}/drop")
+    SwappingRouter(results, store, on_missing_model="drop")(batch, 0)
+    assert results.read("routed").count() == 0
 
 
 def test_build_topic_survives_a_stop_between_any_two_writes(spark, small, monkeypatch):

@@ -9,8 +9,9 @@ from deskroute.schemas import TICKET_COLUMNS
 from deskroute.session import run_dir
 from deskroute.sources.messages import decode_tickets
 from deskroute.sources.tables import read_table
-from deskroute.streaming.sink import run_to_end, write_exactly_once
-from deskroute.streaming.source import read_messages, ticket_stream
+from deskroute.streaming.results import BatchResults
+from deskroute.streaming.source import read_messages
+from deskroute.streaming.swap import TicketDecoder, run_handler
 
 
 def test_stream_decodes_once_per_message(spark, small):
@@ -62,9 +63,10 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, small):
 
     work = run_dir(spark, "restart_test")
     source = stream_jobs.message_stream(spark, small)
+    results = BatchResults(spark, f"{work}/results")
     for _ in range(2):
-        run_to_end(write_exactly_once(ticket_stream(source), f"{work}/out", f"{work}/cp"))
-    out = spark.read.parquet(f"{work}/out")
+        run_handler(source, TicketDecoder(results), f"{work}/cp")
+    out = results.read("tickets")
     assert out.count() == out.select("message_id").distinct().count() == len(a)
 
 
@@ -106,6 +108,7 @@ def test_late_messages_in_a_folder_of_files_all_arrive(spark, tmp_path):
             f"{tmp_path}/ticket_message.parquet"
         )
     source = read_messages(spark, f"{tmp_path}/ticket_message.parque[t]", max_files_per_trigger=1)
-    run_to_end(write_exactly_once(ticket_stream(source), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
-    assert sorted(r.message_id for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [0, 1, 2]
+    results = BatchResults(spark, f"{tmp_path}/results")
+    run_handler(source, TicketDecoder(results), f"{tmp_path}/checkpoint")
+    assert sorted(r.message_id for r in results.read("tickets").collect()) == [0, 1, 2]
     assert stream_jobs.ticket_stream_source(spark, str(tmp_path)).count() == 3
