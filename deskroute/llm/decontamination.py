@@ -157,6 +157,12 @@ def benchmark_overlap(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Keep the documents (``doc_id``, ``text``) that hold no window of any benchmark item."""
-    found = benchmark_overlap(documents, benchmark, window).where("n_hit > 0").select("doc_id")
-    return documents.join(found, "doc_id", "left_anti")
+    """Keep the documents that hold no window of any benchmark item in their ``text``.
+
+    Whether a document goes depends on its text alone, so ids may be null or repeated. Null
+    and empty texts stay.
+    """
+    texts = documents.select(F.sha2("text", 256).alias("digest"), "text").where("text is not null")
+    found = benchmark_overlap(texts, benchmark, window, id_column="digest").where("n_hit > 0").select("digest")
+    rows = documents.select(F.struct("*").alias("row"))
+    return rows.join(found, F.sha2("row.text", 256) == F.col("digest"), "left_anti").select("row.*")

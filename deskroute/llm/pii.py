@@ -5,6 +5,8 @@ Everything is built from Spark's own functions, so no text leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,11 @@ IDENTIFIER = (
     r"(?<![A-Za-z0-9_@.+-])(?=(?:[A-Za-z_@.+-]*+[0-9]){3})(?=[A-Za-z0-9_@.+-]{4}[@.+-]*+[A-Za-z0-9_])"
     r"[A-Za-z0-9_]++(?:[@.+-]++[A-Za-z0-9_]++)*+"
 )
+#: Identifiers that look random, as keys and passwords do: long, and switching often from letters to digits.
+RANDOM = r"^(?=(?:[0-9_-]*+[A-Za-z_-]++[0-9]){4})[A-Za-z0-9_-]{20,}$"
 LEARNED = "id"
+#: Arrays are added up in blocks of this size, as each step of an aggregate copies its result.
+BLOCK = 512
 _WORD = r"\p{L}\p{M}\p{N}_"
 #: The words of a text, each with the signs after it: ``user-id:ab1`` is ``user-id:`` and ``ab1``.
 #: A value written right after its word, as in ``ip=10.0.0.1`` or ``tel:+1``, starts a new one.
@@ -33,36 +39,86 @@ _SIGNS = rf"(?:(?!\+[0-9])[^\s{_WORD}])*+"
 WORDS = rf"[{_WORD}]++(?:(?:[.+-]\p{{L}}|(?<=[0-9])[.-][0-9])[{_WORD}]*+)*+{_SIGNS}|[^\s{_WORD}]{_SIGNS}"
 #: What stands before a value, back to white space; nothing if the value starts within a word.
 _BEFORE = rf"(?<!\S)(\S++)(?:\s++|(?<![{_WORD}]))\z"
+#: Space between a word and the signs after it, so that ``token = "`` reads as one word.
+_SPACE_BEFORE_SIGNS = rf"(?<!\s)\s++(?=(?!\+[0-9])[^\s{_WORD}])"
 _SPAN = "struct<kind:string,start:int,end:int,value:string,cue:string>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and not again for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's numbers, all up to it combined: their sum, or the greatest. None is negative."""
+
+    def up_to(part: Column) -> Column:
+        step = lambda done, n: F.concat(done, F.array(combine(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), n)))
+        return F.aggregate(part, F.array().cast("array<int>"), step)
+
+    def in_blocks(whole: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(whole), F.lit(BLOCK)), lambda at: at < F.size(whole))
+        return _let(F.transform(starts, lambda at: up_to(F.slice(whole, at + 1, BLOCK))), joined)
+
+    def joined(blocks: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), up_to(F.transform(blocks, lambda block: F.element_at(block, -1))))
+        shifted = F.zip_with(
+            blocks, F.slice(before, F.lit(1), F.size(blocks)), lambda block, b: F.transform(block, lambda n: combine(b, n))
+        )
+        return F.flatten(shifted)
+
+    return _let(numbers, in_blocks)
+
+
+def _joined_signs(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), _SPACE_BEFORE_SIGNS, "")
+
+
 def _words(text: Column) -> Column:
     """Lower-cased words of a text, as they are counted and as they stand before values."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORDS), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """Array of the pattern's matches with their places in code points and the word before."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
-    none = F.array().cast(f"array<{_SPAN}>")
+    # Cutting at n matches leaves n + 1 gaps; the last has no match after it.
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"), values.alias("value"), F.concat(F.array(F.lit("")), values).alias("last")
+    )
+    length = lambda part: F.char_length(part["gap"]) + F.coalesce(F.char_length(part["value"]), F.lit(0))
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["value"]), F.lit(0))
+    def span(part: Column, end: Column) -> Column:
         # Without a space since the last value, that value belongs to the word before this one.
-        before = F.regexp_extract(F.concat(done["last"], part["gap"]), _BEFORE, 1)
+        before = F.regexp_extract(_joined_signs(F.concat(part["last"], part["gap"])), _BEFORE, 1)
         cue = F.coalesce(F.try_element_at(_words(before), F.lit(-1)), F.lit(""))
-        span = F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"), cue.alias("cue")
+        start = end - F.char_length(part["value"])
+        return F.when(
+            part["value"].isNotNull(),
+            F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["value"].alias("value"), cue.alias("cue")),
         )
-        last = F.coalesce(part["value"], F.lit(""))
-        return F.struct(end.alias("at"), last.alias("last"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), none.alias("found"))
-    walked = F.aggregate(parts, nothing, step, lambda done: done["found"])
-    # Cutting at n matches leaves n + 1 gaps; the last has no match after it.
-    return F.when(F.size(values) > 0, F.filter(walked, lambda span: span["value"].isNotNull())).otherwise(none)
+    placed = lambda cut: F.zip_with(cut, _running(F.transform(cut, length), lambda a, b: a + b), span)
+    none = F.array().cast(f"array<{_SPAN}>")
+    return F.when(F.size(values) > 0, F.filter(_let(parts, placed), lambda found: found.isNotNull())).otherwise(none)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, found in one pass over both in order."""
+    far = 2**31 - 1
+    tagged = lambda array, other: F.transform(
+        array, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(other).alias("other"), s.alias("span"))
+    )
+
+    def check(mixed: Column) -> Column:
+        # How far the others before reach, and how far from the end of all the next of them starts.
+        before = _running(F.transform(mixed, lambda s: F.when(s["other"], s["end"]).otherwise(0)), F.greatest)
+        after = _running(F.transform(F.reverse(mixed), lambda s: F.when(s["other"], far - s["start"]).otherwise(0)), F.greatest)
+        parts = F.arrays_zip(mixed.alias("item"), before.alias("before"), F.reverse(after).alias("after"))
+        free = lambda p: ~p["item"]["other"] & (p["before"] <= p["item"]["start"]) & (far - p["after"] >= p["item"]["end"])
+        return F.transform(F.filter(parts, free), lambda p: p["item"]["span"])
+
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), _let(F.array_sort(F.concat(tagged(spans, False), tagged(others, True))), check)).otherwise(spans)
 
 
 def _digits(value: Column) -> Column:
@@ -141,8 +197,10 @@ def personal_data(
     id; spans are structs of kind, start, end (code points, end exclusive), value and cue.
     Rows that share an id give one row with the spans of one of them; null texts are empty.
 
-    The formats' matches are the seeds. The word before a match is its cue; cues and values
-    form a graph whose scores spread in ``rounds`` rounds (see :func:`learn_cues`).
+    The formats' matches are the seeds, and so are strings that look random, such as keys; the
+    latter are only returned after a trusted word. The word before a match, with the signs
+    between them, is its cue; cues and values form a graph whose scores spread in ``rounds``
+    rounds (see :func:`learn_cues`).
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -152,14 +210,13 @@ def personal_data(
     scanned = texts.select("id", format_spans(F.col("text")).alias("base"), shaped.alias("shaped")).checkpoint()
 
     known = scanned.select("id", F.explode("base").alias("span")).select("id", "span.*", F.lit(1).alias("known"))
-    overlaps = lambda one: F.exists("base", lambda b: (b["start"] < one["end"]) & (one["start"] < b["end"]))
     unknown = (
-        scanned.select("id", F.explode(F.filter("shaped", lambda s: ~overlaps(s))).alias("span"))
-        .select("id", "span.*", F.lit(0).alias("known"))
+        scanned.select("id", F.explode(_apart(F.col("shaped"), F.col("base"))).alias("span"))
+        .select("id", "span.*", F.col("span.value").rlike(RANDOM).cast("int").alias("known"))
         .where("cue != ''")
     )
     candidates = known.unionByName(unknown)
-    word_counts = texts.select(F.explode(_words(F.col("text"))).alias("cue")).groupBy("cue").agg(F.count("*").alias("n"))
+    word_counts = texts.select(F.explode(_words(_joined_signs(F.col("text")))).alias("cue")).groupBy("cue").agg(F.count("*").alias("n"))
     cues = learn_cues(candidates, word_counts, rounds, least_values, least_score)
     span = F.struct("kind", "start", "end", "value", "cue")
     learned = unknown.join(cues, "cue").groupBy("id").agg(F.array_sort(F.collect_set(span)).alias("learned"))
@@ -180,24 +237,37 @@ def redact(text: Column, spans: Column) -> Column:
     """Replace every span by its kind in square brackets; overlapping spans give one mark."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        piece = F.when(fresh, F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["pieces"], F.array(piece)).alias("pieces")
-        )
+    def block(marks: Column) -> Column:
+        """The text from the end of the mark before these up to the last of them, with marks in place."""
+        first, last = F.element_at(marks, 1)["after"], F.element_at(marks, -1)["start"]
+        gap = lambda part, m: F.substr(part, m["after"] - first + 1, m["start"] - m["after"])
+        marked = lambda part: F.transform(marks, lambda m: F.concat(gap(part, m), F.lit("["), F.upper(m["kind"]), F.lit("]")))
+        return _let(F.substr(text, first + 1, last - first), lambda part: F.array_join(marked(part), ""))
+
+    def in_blocks(marks: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(marks), F.lit(BLOCK)), lambda at: at < F.size(marks))
+        return F.array_join(F.transform(starts, lambda at: _let(F.slice(marks, at + 1, BLOCK), block)), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    finish = lambda done: F.concat(F.array_join(done["pieces"], ""), F.substr(text, done["at"] + 1))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, finish)).otherwise(text)
+    def marked(sorted_spans: Column) -> Column:
+        reached = _running(F.transform(sorted_spans, lambda s: s["end"]), F.greatest)
+        parts = F.arrays_zip(sorted_spans.alias("span"), F.concat(F.array(F.lit(0)), reached).alias("after"))
+        marks = F.transform(parts, lambda p: F.struct(p["span"]["start"].alias("start"), p["after"].alias("after"), p["span"]["kind"].alias("kind")))
+        fresh = F.filter(marks, lambda m: m["start"] >= m["after"])
+        return F.concat(_let(fresh, in_blocks), F.substr(text, F.array_max(F.transform(sorted_spans, lambda s: s["end"])) + 1))
+
+    return F.when(F.size(spans) > 0, _let(ordered, marked)).otherwise(text)
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
-    """Replace personal data in ``text`` by marks such as ``[EMAIL]``; all rows and columns stay."""
-    found = personal_data(documents).select(
-        F.col("doc_id").alias("_found_id"), F.concat("base", "learned").alias("_found_spans")
-    ).where(F.size("_found_spans") > 0)
-    joined = documents.join(found, F.col("doc_id") == F.col("_found_id"), "left")
-    text = F.when(F.col("_found_spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_found_spans")))
-    return joined.withColumn("text", text).select(*documents.columns)
+    """Replace personal data in ``text`` by marks such as ``[EMAIL]``; all rows and columns stay.
+
+    What is found belongs to a text, not to an id, so ids may be null or repeated. Null and
+    empty texts stay as they are.
+    """
+    digest = lambda text: F.sha2(text, 256)
+    found = personal_data(documents.select(digest("text").alias("digest"), "text"), "digest")
+    found = found.select("digest", F.concat("base", "learned").alias("spans")).where("size(spans) > 0")
+    rows = documents.select(F.struct("*").alias("row"))
+    joined = rows.join(found, digest(F.col("row.text")) == F.col("digest"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(redact(F.col("row.text"), F.col("spans")))
+    return joined.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])

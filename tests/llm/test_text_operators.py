@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -267,6 +268,55 @@ def test_words_that_mostly_precede_other_things_teach_nothing(spark):
     assert found[-1].learned == []
 
 
+def test_keys_are_learned_from_the_word_before(spark):
+    # Made-up keys.
+    keys = [hashlib.sha1(bytes([i])).hexdigest() for i in range(9)]
+    texts = [f'with token = "{key}" set' for key in keys] + ['with token = "ab12345" set', f"page {keys[0][::-1]} is free", 'a "b12345" c']
+    found = {r.doc_id: [s.value for s in r.learned] for r in pii.personal_data(table(spark, texts)).collect()}
+    assert all(found[i] == [key] for i, key in enumerate(keys)) and found[9] == ["ab12345"]
+    assert found[10] == found[11] == []
+
+
+def test_redaction_of_texts_with_very_many_values(spark):
+    # Made-up addresses; some numbers are longer than others, so places don't repeat.
+    draw = random.Random(5)
+    values = [draw.choice(["10.0.0.1", "a@b.example", "7", "1.2.3.4567", "é"]) for _ in range(50_000)]
+    marks = {"10.0.0.1": "[IP]", "a@b.example": "[EMAIL]"}
+    began = time.monotonic()
+    row = pii.redact_personal_data(table(spark, [" x ".join(values)])).first()
+    assert row.text == " x ".join(marks.get(v, v) for v in values)
+    assert time.monotonic() - began < 120
+
+
+def test_overlapping_spans_give_one_mark(spark):
+    draw = random.Random(6)
+    for size in (1, 3, 1100):
+        text = "".join(draw.choice("abcdé ") for _ in range(4 * size))
+        spans = [(draw.choice(["ip", "id"]), at, at + draw.randint(1, 6)) for at in draw.sample(range(4 * size - 1), size)]
+        rows = spark.createDataFrame([(text, spans)], "text string, spans array<struct<kind:string,start:int,end:int>>")
+        expected, at = "", 0
+        for start, end, kind in sorted((s, e, k) for k, s, e in spans):
+            if start >= at:
+                expected += text[at:start] + f"[{kind.upper()}]"
+            at = max(at, end)
+        assert rows.select(pii.redact(F.col("text"), F.col("spans"))).first()[0] == expected + text[at:]
+
+
+def test_stages_with_null_and_repeated_ids(spark):
+    # Made-up addresses and texts.
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(None, "write to a@b.example now"), (None, "nothing is here at all"), (1, "nothing is here at all"), (1, "or to c@d.example"), (1, None),
+            (2, f"see {passage} eleven"), (2, "a clean text"), (None, passage)]
+    docs = spark.createDataFrame([(*row, "x", "y", "z") for row in rows], "doc_id long, text string, digest string, spans string, row string")
+    clean = pii.redact_personal_data(docs)
+    texts = [text and text.replace("a@b.example", "[EMAIL]").replace("c@d.example", "[EMAIL]") for _, text in rows]
+    key = lambda pair: (str(pair[0]), str(pair[1]))
+    assert clean.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=key) == sorted(((i, t) for (i, _), t in zip(rows, texts)), key=key)
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([("b", passage)], "item_id string, text string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=key) == sorted(rows[:5] + [rows[6]], key=key)
+
+
 def test_digest_of_conversation_turns(spark):
     rows = spark.createDataFrame([(5, 0, "user", "q"), (5, 1, "assistant", "a")], "conv_id long, turn long, role string, text string")
     row = chat.digest_conversations(rows).first()
