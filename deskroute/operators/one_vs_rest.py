@@ -10,63 +10,85 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.functions.vectors import vector_entries
 
-#: A chunk of rows ends after so many feature values, which bounds the memory of a pass.
-CHUNK_VALUES = 1 << 15
-#: Earlier steps that L-BFGS remembers, and step halvings it tries at most.
-MEMORY, HALVINGS = 10, 8
+#: Rows that are multiplied together. Many more would mostly multiply zeros, as rows share few features.
+ROWS = 32
+#: Earlier steps that L-BFGS remembers, and step lengths it tries at most.
+MEMORY, LENGTHS = 10, 8
+
+
+def sparse_blocks(lengths: np.ndarray, features: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+    """Take ``ROWS`` sparse rows at a time: (first row, end, features that occur, places, values).
+
+    ``places`` are those of the values in a table with a row for each row and a column for each
+    feature that occurs, so that :func:`table` needs no more room than the rows have features.
+    """
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    for a in range(0, len(lengths), ROWS):
+        b = min(a + ROWS, len(lengths))
+        used, column = np.unique(features[ends[a] : ends[b]], return_inverse=True)
+        yield a, b, used, np.repeat(np.arange(b - a), lengths[a:b]) * len(used) + column, values[ends[a] : ends[b]]
+
+
+def table(rows: int, used: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    out = np.zeros(rows * len(used))
+    out[places] = values
+    return out.reshape(rows, len(used))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack rows (label, indices, values) as numbers: label and length of each row, then its entries."""
+    """Pack blocks of rows (label, indices, values): three sizes, values, labels, features and places."""
     for batch in batches:
+        labels = batch["label"].to_numpy().astype(np.int32)
         lengths = np.asarray(pa.compute.list_value_length(batch["i"])).astype(np.int64)
-        ends = np.cumsum(lengths)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK_VALUES)) + 1).tolist(), len(ends)]
         packed = []
-        for a, b in zip(cuts, cuts[1:]):
-            part = batch.slice(a, b - a)
-            numbers = (part["label"].to_numpy(), lengths[a:b], part["i"].flatten().to_numpy(), part["v"].flatten().to_numpy())
-            head = np.array([b - a, int(lengths[a:b].sum())], dtype=np.int64)
-            packed.append(head.tobytes() + b"".join(x.astype(np.float64).tobytes() for x in numbers))
+        for a, b, used, places, values in sparse_blocks(lengths, batch["i"].flatten().to_numpy(), batch["v"].flatten().to_numpy()):
+            sizes = np.array([b - a, len(used), len(places)], dtype=np.int64)
+            numbers = labels[a:b], used.astype(np.int32), places.astype(np.int64)
+            packed.append(sizes.tobytes() + values.astype(np.float64).tobytes() + b"".join(x.tobytes() for x in numbers))
         yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["chunk"])
 
 
-def _unpack(chunk: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, and for each entry its row, feature and value."""
-    n, entries = np.frombuffer(chunk, np.int64, 2)
-    numbers = np.frombuffer(chunk, np.float64, offset=16)
-    labels, lengths = numbers[:n].astype(np.int64), numbers[n : 2 * n].astype(np.int64)
-    return labels, np.repeat(np.arange(n), lengths), numbers[2 * n : 2 * n + entries].astype(np.int64), numbers[2 * n + entries :]
+def _unpack(chunk: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, features that occur, and the table of their values."""
+    n, features, entries = np.frombuffer(chunk, np.int64, 3).tolist()
+    values = np.frombuffer(chunk, np.float64, entries, 24)
+    labels = np.frombuffer(chunk, np.int32, n, 24 + 8 * entries)
+    used = np.frombuffer(chunk, np.int32, features, 24 + 8 * entries + 4 * n)
+    places = np.frombuffer(chunk, np.int64, entries, 24 + 8 * entries + 4 * (n + features))
+    return labels, used, table(n, used, places, values)
 
 
-def _grouped_sum(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    """Sum ``rows`` by key into an array of ``size`` rows."""
-    out = np.zeros((size, rows.shape[1]))
-    if len(keys):
-        order = np.argsort(keys, kind="stable")
-        starts = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) > 0]))
-        out[keys[order][starts]] = np.add.reduceat(rows[order], starts, axis=0)
-    return out
+def _add_moments(chunk: bytes, sums: np.ndarray) -> None:
+    """Add the values of each feature and their squares; the row before the last counts rows."""
+    labels, used, rows = _unpack(chunk)
+    sums[used] += np.column_stack([rows.sum(axis=0), (rows**2).sum(axis=0)])
+    sums[-2, 0] += len(labels)
 
 
-def _losses(chunk: bytes, weights: np.ndarray) -> np.ndarray:
-    """Sums over a chunk: gradients of all classes, and in the last row their losses.
+def _add_losses(chunk: bytes, sums: np.ndarray, weights: np.ndarray, column: np.ndarray) -> None:
+    """Add a chunk's gradients to ``sums``, and to its last row the losses.
 
-    ``weights`` has a row for each feature and one for the intercepts, and a column for each class.
+    ``weights`` has a row for each feature and one for the intercepts, and a column for each class
+    that is looked at; ``column`` says which, or -1 for the other classes.
     """
-    labels, row, feature, value = _unpack(chunk)
-    margins = _grouped_sum(row, weights[feature] * value[:, None], len(labels)) + weights[-1]
-    own = np.zeros_like(margins)
-    own[np.arange(len(labels)), labels] = 1.0
-    error = 1.0 / (1.0 + np.exp(-np.clip(margins, -500, 500))) - own
-    gradient = _grouped_sum(feature, error[row] * value[:, None], len(weights) - 1)
-    loss = np.logaddexp(0.0, margins) - own * margins
-    return np.vstack([gradient, error.sum(axis=0), loss.sum(axis=0)])
+    labels, used, rows = _unpack(chunk)
+    margins = rows @ weights[used] + weights[-1]
+    own = column[labels]
+    at = np.flatnonzero(own >= 0)
+    own = own[at]
+    small = np.exp(-np.abs(margins))
+    sums[-1] += (np.maximum(margins, 0.0) + np.log1p(small)).sum(axis=0)
+    np.subtract.at(sums[-1], own, margins[at, own])
+    error = np.where(margins >= 0, 1.0, small) / (1.0 + small)
+    error[at, own] -= 1.0
+    sums[used] += rows.T @ error
+    sums[-2] += error.sum(axis=0)
 
 
 def _directions(gradient: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -95,37 +117,36 @@ def fit_one_vs_rest(rows: DataFrame, label: str, features: str, classes: int, wi
     """
     entries = vector_entries(features, "i", "v")
     flat = rows.select(F.col(label).cast("double").alias("label"), entries["i"].alias("i"), entries["v"].alias("v"))
-    chunks = flat.mapInArrow(_chunks, "chunk binary").rdd.map(lambda row: bytes(row.chunk)).persist()
+    chunks = flat.mapInArrow(_chunks, "chunk binary").rdd.map(lambda row: bytes(row.chunk)).persist(StorageLevel.MEMORY_AND_DISK)
     context = rows.sparkSession.sparkContext
 
-    def total(of_chunk) -> np.ndarray:
+    def total(add, columns: int) -> np.ndarray:
         def added(part):
             sums = None
             for chunk in part:
-                found = of_chunk(chunk)
-                sums = found if sums is None else sums + found
+                sums = np.zeros((width + 2, columns)) if sums is None else sums
+                add(chunk, sums)
             return [] if sums is None else [sums]
 
         return chunks.mapPartitions(added).treeReduce(np.add)
 
-    def moments(chunk: bytes) -> np.ndarray:
-        labels, _, feature, value = _unpack(chunk)
-        return np.vstack([_grouped_sum(feature, np.column_stack([value, value**2]), width), [len(labels), 0.0]])
-
     try:
-        sums = total(moments)
-        n = sums[-1, 0]
-        deviation = np.sqrt(np.maximum(sums[:-1, 1] / n - (sums[:-1, 0] / n) ** 2, 0.0) * n / max(n - 1, 1))
+        sums = total(_add_moments, 2)
+        n = sums[-2, 0]
+        deviation = np.sqrt(np.maximum(sums[:-2, 1] / n - (sums[:-2, 0] / n) ** 2, 0.0) * n / max(n - 1, 1))
         scale = np.append(np.divide(1.0, deviation, out=np.zeros(width), where=deviation > 0), 1.0)[:, None]
 
-        def evaluate(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            shared = context.broadcast(weights * scale)
-            found = total(lambda chunk: _losses(chunk, shared.value)) / n
+        def evaluate(weights: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Losses and gradients of the chosen classes."""
+            column = np.full(classes, -1)
+            column[chosen] = np.arange(len(chosen))
+            shared = context.broadcast((weights[:, chosen] * scale, column))
+            found = total(lambda chunk, sums: _add_losses(chunk, sums, *shared.value), len(chosen)) / n
             shared.destroy()
             return found[-1], found[:-1] * scale
 
         weights = np.zeros((width + 1, classes))
-        loss, gradient = evaluate(weights)
+        loss, gradient = evaluate(weights, np.arange(classes))
         steps: list[tuple[np.ndarray, np.ndarray]] = []
         running = np.ones(classes, dtype=bool)
         for _ in range(max_iter):
@@ -134,16 +155,21 @@ def fit_one_vs_rest(rows: DataFrame, label: str, features: str, classes: int, wi
             uphill = slope >= 0
             direction[:, uphill], slope[uphill] = -(gradient * running)[:, uphill], -((gradient * running) ** 2).sum(axis=0)[uphill]
             length = np.ones(classes) if steps else 1.0 / np.maximum(np.sqrt((gradient**2).sum(axis=0)), 1e-12)
-            for _ in range(HALVINGS):
-                new_loss, new_gradient = evaluate(weights + length * direction)
-                worse = running & (new_loss > loss + 1e-4 * length * slope)
-                if not worse.any():
+            new_loss, new_gradient = loss.copy(), gradient.copy()
+            # Only classes whose step was too long are looked at again.
+            open_classes = running.copy()
+            for _ in range(LENGTHS):
+                chosen = np.flatnonzero(open_classes)
+                new_loss[chosen], new_gradient[:, chosen] = evaluate(weights + length * direction, chosen)
+                open_classes &= new_loss > loss + 1e-4 * length * slope
+                if not open_classes.any():
                     break
-                length = np.where(worse, length / 2, length)
+                length = np.where(open_classes, length / 2, length)
             else:
-                running &= ~worse
-                length = np.where(worse, 0.0, length)
-                new_loss, new_gradient = evaluate(weights + length * direction)
+                running &= ~open_classes
+                length = np.where(open_classes, 0.0, length)
+                new_loss = np.where(open_classes, loss, new_loss)
+                new_gradient = np.where(open_classes, gradient, new_gradient)
             steps = [*steps[1 - MEMORY :], (length * direction, new_gradient - gradient)]
             weights = weights + length * direction
             running &= loss - new_loss > tol * np.abs(loss)

@@ -18,10 +18,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -38,7 +37,7 @@ from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
 from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
-from deskroute.operators.one_vs_rest import fit_one_vs_rest
+from deskroute.operators.one_vs_rest import fit_one_vs_rest, sparse_blocks, table
 
 WORDS, TF, FEATURES, LABEL = "_words", "_tf", "_features", "_label"
 RAW, PROBABILITY, PREDICTION, PREDICTED = "_raw", "_probability", "_prediction", "_predicted"
@@ -190,33 +189,18 @@ class Router:
         )
 
 
-def margin_function(spark, weights: np.ndarray, values_at_a_time: int = 1 << 24):
-    """A pandas UDF ``(indices, values) -> margins`` for the weights of a one-vs-rest router.
-
-    Rows are scored in chunks whose entries times classes stay near ``values_at_a_time``,
-    which bounds a task's memory however many classes there are.
-    """
+def margin_function(spark, weights: np.ndarray):
+    """An Arrow UDF ``(indices, values) -> margins`` for the weights of a one-vs-rest router."""
     shared = spark.sparkContext.broadcast((weights[:-1], weights[-1]))
 
-    @F.pandas_udf("array<double>")
-    def margins(indices: pd.Series, values: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
         w, b = shared.value
-        out = []
-        row_lengths = np.array([len(x) for x in indices], dtype=np.int64)
-        # A row also takes one value for each class to hold its margins.
-        chunk = np.cumsum(row_lengths + 1) * len(b) // values_at_a_time
-        for start, end in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(indices)]):
-            idx_part, val_part, lengths = indices.iloc[start:end], values.iloc[start:end], row_lengths[start:end]
-            block = np.tile(b, (len(lengths), 1))
-            if lengths.sum() > 0:
-                idx = np.concatenate([np.asarray(x, dtype=np.int64) for x in idx_part])
-                val = np.concatenate([np.asarray(x, dtype=np.float64) for x in val_part])
-                contrib = w[idx] * val[:, None]
-                nonempty = lengths > 0
-                starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])[nonempty]
-                block[nonempty] += np.add.reduceat(contrib, starts, axis=0)
-            out.extend(block.tolist())
-        return pd.Series(out)
+        lengths = np.asarray(indices.value_lengths()).astype(np.int64)
+        out = np.empty((len(lengths), len(b)))
+        for start, end, used, *entries in sparse_blocks(lengths, indices.flatten().to_numpy(), values.flatten().to_numpy()):
+            out[start:end] = table(end - start, used, *entries) @ w[used] + b
+        return pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype=np.int32) * len(b), out.ravel())
 
     return margins
 
