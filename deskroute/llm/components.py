@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from deskroute.session import ensure_checkpoint_dir
 
 
+def merged(table: DataFrame) -> DataFrame:
+    """Join ``table`` by sorting both sides, however small it looks.
+
+    A broadcast would pass it through Spark's driver. One after another, tables that grow with
+    the corpus would fill the driver's memory there.
+    """
+    return table.hint("merge")
+
+
 def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     """Add to each row (node, other) the smallest ``other`` of the node, or the node itself."""
     smallest = links.groupBy("node").agg(F.min("other").alias("root"))
-    return links.join(smallest, "node").withColumn("root", F.least("root", "node"))
+    return links.join(merged(smallest), "node").withColumn("root", F.least("root", "node"))
 
 
 def _state(edges: DataFrame) -> tuple:

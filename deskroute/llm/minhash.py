@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.components import connected_components
+from deskroute.llm.components import connected_components, merged
 from deskroute.llm.slices import in_slices
 from deskroute.session import run_dir
 
@@ -103,7 +103,7 @@ def _posts(classes: DataFrame, needed: int) -> DataFrame:
         "node", F.shiftleft(F.col("coordinate").cast("long"), 32).bitwiseOR(value).alias("token")
     )
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    found = tokens.join(shared, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("shared"))
+    found = tokens.join(merged(shared), "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("shared"))
     first = found.where(F.size("shared") >= needed).select("node", F.explode(F.expr(f"slice(shared, 1, size(shared) - {needed - 1})")).alias("post"))
     return first.select("post.token", "node")
 
@@ -111,14 +111,14 @@ def _posts(classes: DataFrame, needed: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, needed: int, percent: int) -> DataFrame:
     """The pairs (``node``, ``other``) that share enough coordinates and then enough shingles."""
     a, b = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in sets.columns]) for side in "ab")
-    both = pairs.join(a, F.col("node") == F.col("a_node")).join(b, F.col("other") == F.col("b_node"))
+    both = merged(pairs).join(merged(a), F.col("node") == F.col("a_node")).join(merged(b), F.col("other") == F.col("b_node"))
     met = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda same: same))
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return both.where((met >= needed) & ((100 + percent) * common >= percent * (F.col("a_n") + F.col("b_n")))).select("node", "other")
 
 
 def _with_group(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    return nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(merged(connected_components(links)), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -131,12 +131,12 @@ def _pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     """
     words = sets.select("node", F.explode("shingles").alias("shingle"))
     order = words.groupBy("shingle").agg(F.count("*").alias("held"))
-    ranked = words.join(order.where("held > 1"), "shingle").groupBy("node").agg(
+    ranked = words.join(merged(order.where("held > 1")), "shingle").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("held", "shingle"))).alias("first"),
         F.array(*[F.count_if(F.pmod("shingle", F.lit(PARTS)) == part) for part in range(PARTS)]).alias("parts"),
     )
     # Shingles of a single set come first of all; they only shift the places of the others.
-    ranked = ranked.join(sets.select("node", "n", "component"), "node").withColumn("own", F.col("n") - F.size("first"))
+    ranked = ranked.join(merged(sets.select("node", "n", "component")), "node").withColumn("own", F.col("n") - F.size("first"))
     reach = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
     posts = (
         ranked.withColumn("open", (reach - F.col("own")).cast("int"))
@@ -151,7 +151,7 @@ def _pairs_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     can_be = enough(F.least("a.left", "b.left")) & enough(in_parts)
     # A pair that has met under one of the sixteen shingles before needn't come again.
     is_new = (F.col("a.component") != F.col("b.component")) & ~F.arrays_overlap("a.before", "b.before")
-    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & can_be & is_new)
+    near = a.join(merged(b), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node")) & can_be & is_new)
     return near.select(F.col("a.node").alias("node"), F.col("b.node").alias("other")).distinct()
 
 
@@ -187,24 +187,24 @@ def near_copies(
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
     posts = stored(_posts(classes, needed), "posts")
 
-    live = classes.join(posts.select("node").distinct(), "node").select("node", "n", "signature", "text_key")
+    live = classes.join(merged(posts.select("node").distinct()), "node").select("node", "n", "signature", "text_key")
     # Copies of a text are put together before texts are dealt out by it.
     texts = docs.groupBy("text_key").agg(F.any_value("text").alias("text"))
-    sets = live.join(texts, "text_key").select("node", "n", "signature", _shingle_lists(F.col("text"), words).alias("shingles"))
+    sets = live.join(merged(texts), "text_key").select("node", "n", "signature", _shingle_lists(F.col("text"), words).alias("shingles"))
     sets = stored(sets, "sets")
 
     heads = posts.groupBy("token").agg(F.min("node").alias("other"))
-    pairs = posts.join(heads, "token").where("node != other").select("node", "other").distinct()
+    pairs = posts.join(merged(heads), "token").where("node != other").select("node", "other").distinct()
     links = stored(_similar(pairs, sets, needed, percent), "links-to-heads")
     grouped = stored(_with_group(sets.select("node"), links), "groups")
-    mixed = posts.join(grouped, "node").groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    unsettled = posts.join(mixed, "token", "left_semi").select("node").distinct()
-    rest = _pairs_between_groups(sets.join(grouped, "node").join(unsettled, "node", "left_semi"), percent)
+    mixed = posts.join(merged(grouped), "node").groupBy("token").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    unsettled = posts.join(merged(mixed), "token", "left_semi").select("node").distinct()
+    rest = _pairs_between_groups(sets.join(merged(grouped), "node").join(merged(unsettled), "node", "left_semi"), percent)
     links = links.unionByName(stored(_similar(rest, sets, needed, percent), "links-between-groups"))
 
     named = _with_group(classes.select("node", "digest", "first_id"), links)
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "component").select("digest", "component_id")
+    labels = named.join(merged(smallest), "component").select("digest", "component_id")
     return signed.join(labels, "digest", "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),

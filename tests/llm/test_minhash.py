@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskroute.llm import jobs
-from deskroute.llm.minhash import least_matches, near_copies
+from deskroute.llm.components import _with_smallest_neighbour
+from deskroute.llm.minhash import _posts, _similar, least_matches, near_copies
 
 
 def plain_groups(texts, percent, words=5):
@@ -62,3 +63,11 @@ def test_job_over_whole_tables(spark, data_dir, folder):
     found = jobs.near_copies_of_documents(spark, f"{data_dir}/{folder}").collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == plain_groups(texts, 85)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_joins_of_growing_tables_bypass_the_driver(spark):
+    links = spark.range(1, 50).select(F.col("id").alias("node"), (F.col("id") - 1).alias("other"))
+    sets = links.select("node", F.lit(1).alias("n"), F.array(F.lit(1)).alias("signature"), F.array("node").alias("shingles"))
+    for joined in (_with_smallest_neighbour(links), _posts(sets, 1), _similar(links, sets, 1, 80)):
+        joined.collect()
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
