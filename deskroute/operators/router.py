@@ -5,12 +5,13 @@ A router is one ``PipelineModel`` whose stages are
 1. a ``SQLTransformer`` holding the cleaner and its stop list (text -> ``_words``),
 2. ``HashingTF`` (MurmurHash3 x86-32, seed 42, non-negative modulo the bucket count),
 3. ``IDFModel`` with ``ln((N + 1) / (df + 1))`` weights and no length normalisation,
-4. the learner's model (naive Bayes, tree or forest; a one-vs-rest router keeps its weights
-   beside the pipeline instead),
+4. the learner's model (naive Bayes; trees and one-vs-rest weights are kept beside the pipeline
+   instead),
 5. ``IndexToString`` holding the label order (class number -> assignee).
 
 The pipeline is self-contained: saving it keeps the stop list and label order, and
-``transform`` works on batch and streaming frames alike. Every stage is JVM-side.
+``transform`` works on batch and streaming frames alike. Every stage is JVM-side; trees and
+one-vs-rest weights are applied by an Arrow function.
 """
 
 from __future__ import annotations
@@ -18,17 +19,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,7 @@ from deskroute.functions.text import clean_tokens_sql
 from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
 from deskroute.operators.one_vs_rest import fit_one_vs_rest, sparse_blocks, table
+from deskroute.operators.trees import BinnedRows, Trees, fit_trees
 
 WORDS, TF, FEATURES, LABEL = "_words", "_tf", "_features", "_label"
 RAW, PROBABILITY, PREDICTION, PREDICTED = "_raw", "_probability", "_prediction", "_predicted"
@@ -86,30 +86,6 @@ def make_learner(algorithm: str, s: LearnerSettings):
             rawPredictionCol=RAW,
             **common,
         )
-    if algorithm == "decision-tree":
-        return DecisionTreeClassifier(
-            impurity="gini",
-            maxDepth=s.max_depth,
-            maxBins=s.max_bins,
-            minInstancesPerNode=1,
-            seed=s.seed,
-            probabilityCol=PROBABILITY,
-            rawPredictionCol=RAW,
-            **common,
-        )
-    if algorithm == "random-forest":
-        return RandomForestClassifier(
-            impurity="gini",
-            numTrees=s.num_trees,
-            maxDepth=s.max_depth,
-            maxBins=s.max_bins,
-            featureSubsetStrategy="auto",
-            bootstrap=True,
-            seed=s.seed,
-            probabilityCol=PROBABILITY,
-            rawPredictionCol=RAW,
-            **common,
-        )
     raise ValueError(f"{algorithm!r} has no MLlib learner")
 
 
@@ -130,7 +106,8 @@ class Router:
     label_rows: list[int] = field(default_factory=list)
     #: Of a one-vs-rest router: a column for each class, a row for each bucket and one for intercepts.
     weights: np.ndarray | None = field(default=None, repr=False, compare=False)
-    _margin_function: Callable | None = field(default=None, init=False, repr=False, compare=False)
+    trees: Trees | None = field(default=None, repr=False, compare=False)
+    _score_function: Callable | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def learner_model(self):
@@ -157,31 +134,37 @@ class Router:
     def transform(self, tickets: DataFrame) -> DataFrame:
         """Run the pipeline; columns the pipeline itself adds are replaced, not duplicated."""
         rows = tickets.drop(*INTERNAL_COLUMNS)
-        if self.algorithm == "one-vs-rest":
-            return self._one_vs_rest(self.model.stages[0].transform(rows))
+        if self._beside_pipeline:
+            return self._score_classes(self.model.stages[0].transform(rows))
         return self.model.transform(rows)
 
     def transform_words(self, rows: DataFrame) -> DataFrame:
         """Run every stage after the cleaner on rows that already hold tokens in ``_words``."""
         rows = rows.drop(*[c for c in INTERNAL_COLUMNS if c != WORDS])
-        if self.algorithm == "one-vs-rest":
-            return self._one_vs_rest(rows)
+        if self._beside_pipeline:
+            return self._score_classes(rows)
         return PipelineModel(stages=self.model.stages[1:]).transform(rows)
 
-    def _one_vs_rest(self, rows: DataFrame) -> DataFrame:
-        """Score every class's binary model in one pass over each row's sparse features.
+    @property
+    def _beside_pipeline(self) -> bool:
+        return self.weights is not None or self.trees is not None
+
+    def _score_classes(self, rows: DataFrame) -> DataFrame:
+        """Score all classes in one pass over each row's sparse features.
 
-        The weights are shared with the tasks as a broadcast variable, and an Arrow-batched
-        function computes all margins from each row's stored entries. The largest margin
-        wins, ties to the lower class.
+        The weights or trees are shared with the tasks as a broadcast variable, and an
+        Arrow-batched function computes all margins or probabilities from each row's stored
+        entries. The largest one wins, ties to the lower class.
         """
         feats = PipelineModel(stages=self.model.stages[1:3]).transform(rows)
-        if self._margin_function is None:
-            # Kept, so that all batches of a stream share one broadcast of the weights.
-            self._margin_function = margin_function(feats.sparkSession, self.weights)
-        score = self._margin_function
+        if self._score_function is None:
+            # Kept, so that all batches of a stream share one broadcast.
+            make, learned = (margin_function, self.weights) if self.trees is None else (share_function, self.trees)
+            self._score_function = make(feats.sparkSession, learned)
         entries = vector_entries(FEATURES, "i", "v")
-        out = feats.withColumn(RAW, score(entries["i"], entries["v"]))
+        out = feats.withColumn(RAW, self._score_function(entries["i"], entries["v"]))
+        if self.trees is not None:
+            out = out.withColumn(PROBABILITY, array_to_vector(RAW))
         best = F.array_position(F.col(RAW), F.array_max(F.col(RAW))) - 1
         labels = F.array(*[F.lit(x) for x in self.labels])
         return out.withColumn(PREDICTION, best.cast("double")).withColumn(
@@ -205,6 +188,19 @@ def margin_function(spark, weights: np.ndarray):
     return margins
 
 
+def share_function(spark, trees: Trees):
+    """An Arrow UDF ``(indices, values) -> class probabilities`` for the trees of a router."""
+    shared = spark.sparkContext.broadcast(trees)
+
+    @F.arrow_udf("array<double>")
+    def shares(indices: pa.Array, values: pa.Array) -> pa.Array:
+        lengths = np.asarray(indices.value_lengths()).astype(np.int64)
+        out = shared.value.probabilities(lengths, indices.flatten().to_numpy(), values.flatten().to_numpy())
+        return pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype=np.int32) * out.shape[1], out.ravel())
+
+    return shares
+
+
 def winner_confidence(algorithm: str) -> Column:
     if algorithm == "one-vs-rest":
         margins = F.col(RAW)
@@ -262,6 +258,15 @@ class PreparedTraining:
         self.rows = self.idf.transform(counted).select(LABEL, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
         self.rows.count()
         counted.unpersist()
+        self._binned: dict[int, BinnedRows] = {}
+        self._lock = Lock()
+
+    def binned(self, max_bins: int) -> BinnedRows:
+        """The rows as trees need them, made once for all fits."""
+        with self._lock:
+            if max_bins not in self._binned:
+                self._binned[max_bins] = BinnedRows(self.rows, LABEL, FEATURES, len(self.order), self.num_features, max_bins)
+            return self._binned[max_bins]
 
     def fit(self, algorithm: str, stopwords: list[str], settings: LearnerSettings) -> Router:
         if algorithm == "one-vs-rest":
@@ -272,11 +277,20 @@ class PreparedTraining:
             router = assembled_router(algorithm, self.stages[1], self.idf, None, self.order, stopwords)
             router.weights = weights
             return router
+        if algorithm in ("decision-tree", "random-forest"):
+            forest = algorithm == "random-forest"
+            router = assembled_router(algorithm, self.stages[1], self.idf, None, self.order, stopwords)
+            router.trees = fit_trees(
+                self.binned(settings.max_bins), settings.num_trees if forest else 1, settings.max_depth, settings.seed if forest else None
+            )
+            return router
         model = make_learner(algorithm, settings).fit(self.rows)
         return assembled_router(algorithm, self.stages[1], self.idf, model, self.order, stopwords)
 
     def release(self) -> None:
         self.rows.unpersist()
+        for binned in self._binned.values():
+            binned.release()
 
 
 def assembled_router(algorithm: str, tf, weighting, model, order: list[tuple[str, int]], stopwords: list[str]) -> Router:

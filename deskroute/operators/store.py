@@ -5,6 +5,7 @@ Layout under a base folder::
     <base>/<algorithm>/<version>/model      the router's PipelineModel
     <base>/<algorithm>/<version>/stopwords  the stop list, one word per row
     <base>/<algorithm>/<version>/weights    one-vs-rest weights, a row for each class
+    <base>/<algorithm>/<version>/trees      the nodes of a tree or forest
     <base>/<algorithm>/<version>/counts     word counts by office, and
     <base>/<algorithm>/<version>/tickets    those of each ticket, if later builds are to update it
     <base>/versions/<version>               an empty file that marks the number as taken
@@ -30,9 +31,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskroute.operators.router import Router, check_algorithm
+from deskroute.operators.trees import Trees
 from deskroute.schemas import RELEASE_SCHEMA
 
 
+TREE_SCHEMA = "node int, root boolean, feature int, bound double, left int, shares array<double>"
+
 # A local disk checks for an existing file and then creates it, in two steps.
 _TAKING_VERSION = threading.Lock()
 
@@ -109,6 +113,11 @@ class ModelStore:
         if router.weights is not None:
             rows = [(k, column.tolist()) for k, column in enumerate(router.weights.T)]
             self.save_table(self.spark.createDataFrame(rows, "class int, weights array<double>"), f"{rel_path}/weights")
+        if router.trees is not None:
+            t = router.trees
+            columns = t.feature.tolist(), t.bound.tolist(), t.left.tolist(), t.shares.tolist()
+            rows = [(k, k < t.roots, *node) for k, node in enumerate(zip(*columns))]
+            self.save_table(self.spark.createDataFrame(rows, TREE_SCHEMA).coalesce(1), f"{rel_path}/trees")
         return rel_path
 
     def save_table(self, table: DataFrame, rel_path: str) -> DataFrame:
@@ -159,6 +168,9 @@ class ModelStore:
         if algorithm == "one-vs-rest":
             rows = self.read_table(f"{rel_path}/weights").orderBy("class").collect()
             router.weights = np.array([row["weights"] for row in rows]).T
+        elif algorithm in ("decision-tree", "random-forest") and len(model.stages) == 4:  # else MLlib's model is a stage
+            rows = self.read_table(f"{rel_path}/trees").orderBy("node").collect()
+            router.trees = Trees(sum(r["root"] for r in rows), *(np.array([r[name] for r in rows]) for name in ("feature", "bound", "left", "shares")))
         return router
 
     def load(self, version: int) -> Router:
