@@ -142,6 +142,12 @@ def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
+def _gini(counts: np.ndarray) -> np.ndarray:
+    """Gini impurity of each row, taken office by office as MLlib does, so that near ties fall alike."""
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.subtract.reduce(shares**2, axis=1, initial=1.0)
+
+
 def _best_splits(keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, width: int, bins: int) -> dict[int, tuple]:
     """The split of each open node that lowers Gini impurity most: {node: (gain, -feature, -range, rows above)}.
 
@@ -166,11 +172,11 @@ def _best_splits(keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, width
         below = totals[node] - above
         n_above, n_below = above.sum(axis=1), below.sum(axis=1)
         n = n_above + n_below
-        parted = (above**2).sum(axis=1) / n_above + (below**2).sum(axis=1) / np.maximum(n_below, 1)
-        gain = np.where(n_below > 0, (parted - (totals[node] ** 2).sum(axis=1) / n) / n, 0.0)
+        gain = _gini(totals)[node] - n_below / n * _gini(below) - n_above / n * _gini(above)
+        gain[n_below == 0] = 0.0
         order = np.lexsort((cells, -gain, node))
         for at in order[np.flatnonzero(np.diff(node[order], prepend=-1))]:
-            if gain[at] > 1e-12:
+            if gain[at] > 0:
                 split = float(gain[at]), -int(group[at] % width), -int(cells[at] % bins), above[at]
                 k = int(node[at])
                 best[k] = max(best.get(k, split), split, key=lambda s: s[:3])
@@ -264,6 +270,11 @@ def fit_trees(rows: BinnedRows, trees: int = 1, max_depth: int = 5, seed: int |
             trees, np.append(grown.feature, np.full(len(children), -1)), np.append(grown.bound, np.zeros(len(children), dtype=np.int64)),
             np.append(grown.left, np.zeros(len(children), dtype=np.int64)), np.concatenate([grown.shares, children]),
         )
+    office = grown.shares.argmax(axis=1)
+    for node in np.flatnonzero(grown.feature >= 0)[::-1]:  # children come after their parents
+        children = slice(grown.left[node], grown.left[node] + 2)
+        if (grown.feature[children] < 0).all() and len(set(office[children])) == 1:
+            grown.feature[node] = -1  # a split that decides nothing
     inner = grown.feature >= 0
     bound = np.zeros(len(inner))
     bound[inner] = rows.bounds[grown.bound[inner], grown.feature[inner]]
