@@ -103,17 +103,18 @@ def _is_set(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 class _FrequentIds(dict):
-    """Ids of one language's frequent words, 0 for others; filled as words are met."""
+    """Ids of one language's frequent words, 0 for others, of all words met so far."""
 
     def __init__(self, language: str, seed: int, bitmap: np.ndarray) -> None:
         super().__init__({BREAK: 0})
         self.language, self.seed, self.bitmap = language, seed, bitmap
 
-    def __missing__(self, word: bytes) -> int:
-        found = word_id(self.language, word, self.seed)
-        place = _places(mix(np.array([found], dtype=np.uint64)))
-        self[word] = found if _is_set(self.bitmap, place)[0] else 0
-        return self[word]
+    def meet(self, words: set[bytes]) -> None:
+        """Look up new words, all at once: most words of a corpus are rare, and so are often new."""
+        new = [word for word in words if word not in self]
+        ids = np.array([word_id(self.language, word, self.seed) for word in new], dtype=np.uint64)
+        frequent = _is_set(self.bitmap, _places(mix(ids)))
+        self.update(zip(new, np.where(frequent, ids, np.uint64(0)).tolist()))
 
 
 def encode_frequent_words(documents: DataFrame, frequent: DataFrame, seed: int) -> DataFrame:
@@ -125,11 +126,16 @@ def encode_frequent_words(documents: DataFrame, frequent: DataFrame, seed: int)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out = batch.slice(at, 256), []
-                for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
+                texts = list(zip(part["lang"].to_pylist(), map(words_and_breaks, part["text"].to_pylist())))
+                met: dict[str, set[bytes]] = {}
+                for lang, words in texts:
+                    met.setdefault(lang, set()).update(words)
+                for lang, words in met.items():
                     ids = known.get(lang) or known.setdefault(lang, _FrequentIds(lang, seed, shared.value))
-                    words = words_and_breaks(text)
+                    ids.meet(words)
+                for lang, words in texts:
                     line = np.zeros(len(words) + 2, dtype=np.uint64)
-                    line[1:-1] = np.fromiter(map(ids.__getitem__, words), np.uint64, len(words))
+                    line[1:-1] = np.fromiter(map(known[lang].__getitem__, words), np.uint64, len(words))
                     # A word between two zeros is in no phrase; of several zeros one is enough.
                     line[1:-1][(line[:-2] == 0) & (line[2:] == 0)] = 0
                     out.append(line[1:][(line[1:] != 0) | (line[:-1] != 0)])

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from deskroute.llm import jobs, quotient_filter
-from deskroute.llm.collocations import collocations
+from deskroute.llm.collocations import BREAK, PLACE_BITS, _FrequentIds, _places, collocations, word_id
+from deskroute.llm.rolling import mix
 
 
 def test_filters_return_every_count():
@@ -84,3 +85,14 @@ def test_job_over_whole_tables(spark, data_dir, folder):
     rows = duckdb.sql(f"SELECT lang, text FROM '{data_dir}/{folder}/documents.parquet'").fetchall()
     found = jobs.document_collocations(spark, f"{data_dir}/{folder}").collect()
     assert sorted(tuple(r) for r in found) == plain_collocations(rows, 100, 2000)
+
+
+def test_new_words_are_looked_up_together():
+    bitmap = np.zeros(1 << (PLACE_BITS - 3), dtype=np.uint8)
+    frequent = word_id("en", b"often", 1)
+    place = int(_places(mix(np.array([frequent], dtype=np.uint64)))[0])
+    bitmap[place >> 3] |= 1 << (place & 7)
+    ids = _FrequentIds("en", 1, bitmap)
+    ids.meet({b"often", b"rare", BREAK})
+    ids.meet(set())
+    assert ids == {BREAK: 0, b"often": frequent, b"rare": 0}
