@@ -151,4 +151,5 @@ def language_column(model: LanguageModel, text: Column) -> Column:
             names=["language", "score", "ambiguous"],
         )
 
-    return predict(text)
+    # Spark would run a deterministic function again for each filter on its result.
+    return predict.asNondeterministic()(text)

@@ -101,6 +101,13 @@ def test_conversations_with_nulls_and_loss_mask(spark):
     assert found == {1: (4, "b<s>é"), None: (1, "")}
 
 
+def test_a_filter_on_languages_does_not_predict_them_twice(spark, capsys):
+    model = language.LanguageModel([], np.zeros((0, 0)), np.zeros((0, 8)), np.zeros(0))
+    found = table(spark, ["some text"]).withColumn("l", language.language_column(model, F.col("text"))["language"])
+    found.where(F.col("l") != "und").select("doc_id", "l").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     draw, sounds = random.Random(2), {"aa": "ba lo mi tu", "bb": "kra zed vux", "cc": "ñe ôu çi ré", "dd": "shi thy wro", "ee": "oio uae iei", "ff": "xq zk jv"}
     make = lambda k: " ".join("".join(draw.choices(sounds[k].split(), k=3)) for _ in range(12))
