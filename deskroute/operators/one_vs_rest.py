@@ -6,7 +6,9 @@ the gradients of all offices at once, and L-BFGS steps of all of them are taken
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,84 +18,108 @@ from pyspark.sql import functions as F
 
 from deskroute.functions.vectors import vector_entries
 
-#: Rows that are multiplied together. Many more would mostly multiply zeros, as rows share few features.
-ROWS = 32
+#: Rows whose gradients are computed together, and entries that are multiplied at once.
+ROWS, ENTRIES = 4096, 1024
 #: Earlier steps that L-BFGS remembers, and step lengths it tries at most.
 MEMORY, LENGTHS = 10, 8
 
 
-def sparse_blocks(lengths: np.ndarray, features: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
-    """Take ``ROWS`` sparse rows at a time: (first row, end, features that occur, places, values).
+@dataclass
+class SparseRows:
+    """Sparse rows in groups of about equal length: (row numbers, columns, values), filled up with zeros.
 
-    ``places`` are those of the values in a table with a row for each row and a column for each
-    feature that occurs, so that :func:`table` needs no more room than the rows have features.
+    A group is multiplied at the cost of its entries, however many columns there are. It has at
+    most ``ENTRIES`` of them unless it is a single row.
     """
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    for a in range(0, len(lengths), ROWS):
-        b = min(a + ROWS, len(lengths))
-        used, column = np.unique(features[ends[a] : ends[b]], return_inverse=True)
-        yield a, b, used, np.repeat(np.arange(b - a), lengths[a:b]) * len(used) + column, values[ends[a] : ends[b]]
 
-
-def table(rows: int, used: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
-    out = np.zeros(rows * len(used))
-    out[places] = values
-    return out.reshape(rows, len(used))
+    count: int
+    groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray) -> SparseRows:
+        """Group rows that stand one after another in ``columns`` and ``values``."""
+        begins = np.cumsum(lengths) - lengths
+        order = np.argsort(lengths, kind="stable")
+        order = order[np.searchsorted(lengths[order], 1) :]
+        groups, a = [], 0
+        while a < len(order):
+            sizes = lengths[order[a : a + ENTRIES]]
+            b = a + max(1, int(np.searchsorted(sizes * np.arange(1, len(sizes) + 1), ENTRIES, "right")))
+            rows = order[a:b]
+            place = np.arange(lengths[rows[-1]])
+            filled = place < lengths[rows][:, None]
+            at = np.where(filled, begins[rows][:, None] + place, 0)
+            groups.append((rows.astype(np.int32), columns[at].astype(np.int32), np.where(filled, values[at], 0).astype(values.dtype)))
+            a = b
+        return cls(len(lengths), groups)
+
+    def times(self, table: np.ndarray) -> np.ndarray:
+        """The product with a dense table that has a row for each column."""
+        out = np.zeros((self.count, table.shape[1]), table.dtype)
+        room = np.empty((max((columns.size for _, columns, _ in self.groups), default=0), table.shape[1]), table.dtype)
+        for rows, columns, values in self.groups:
+            met = room[: columns.size]
+            np.take(table, columns.ravel(), axis=0, out=met, mode="clip")
+            out[rows] = np.matmul(values[:, None, :], met.reshape(*columns.shape, -1))[:, 0]
+        return out
+
+
+@dataclass
+class Chunk:
+    """Up to ``ROWS`` training rows, both by row and by feature (``used``: those that occur)."""
+
+    labels: np.ndarray
+    used: np.ndarray
+    by_row: SparseRows
+    by_feature: SparseRows
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack blocks of rows (label, indices, values): three sizes, values, labels, features and places."""
+    """Pack rows (label, indices, values) into pickled chunks."""
     for batch in batches:
-        labels = batch["label"].to_numpy().astype(np.int32)
-        lengths = np.asarray(pa.compute.list_value_length(batch["i"])).astype(np.int64)
         packed = []
-        for a, b, used, places, values in sparse_blocks(lengths, batch["i"].flatten().to_numpy(), batch["v"].flatten().to_numpy()):
-            sizes = np.array([b - a, len(used), len(places)], dtype=np.int64)
-            numbers = labels[a:b], used.astype(np.int32), places.astype(np.int64)
-            packed.append(sizes.tobytes() + values.astype(np.float64).tobytes() + b"".join(x.tobytes() for x in numbers))
+        for a in range(0, batch.num_rows, ROWS):
+            part = batch.slice(a, ROWS)
+            lengths = np.asarray(part["i"].value_lengths()).astype(np.int64)
+            features, values = part["i"].flatten().to_numpy(), part["v"].flatten().to_numpy()
+            order = np.argsort(features, kind="stable")
+            used, times = np.unique(features, return_counts=True)
+            by_feature = SparseRows.of(times, np.repeat(np.arange(len(lengths)), lengths)[order], values[order])
+            labels = part["label"].to_numpy().astype(np.int64)
+            packed.append(pickle.dumps(Chunk(labels, used, SparseRows.of(lengths, features, values), by_feature), protocol=5))
         yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["chunk"])
 
 
-def _unpack(chunk: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Labels, features that occur, and the table of their values."""
-    n, features, entries = np.frombuffer(chunk, np.int64, 3).tolist()
-    values = np.frombuffer(chunk, np.float64, entries, 24)
-    labels = np.frombuffer(chunk, np.int32, n, 24 + 8 * entries)
-    used = np.frombuffer(chunk, np.int32, features, 24 + 8 * entries + 4 * n)
-    places = np.frombuffer(chunk, np.int64, entries, 24 + 8 * entries + 4 * (n + features))
-    return labels, used, table(n, used, places, values)
-
-
-def _add_moments(chunk: bytes, sums: np.ndarray) -> None:
+def _add_moments(chunk: Chunk, sums: np.ndarray) -> None:
     """Add the values of each feature and their squares; the row before the last counts rows."""
-    labels, used, rows = _unpack(chunk)
-    sums[used] += np.column_stack([rows.sum(axis=0), (rows**2).sum(axis=0)])
-    sums[-2, 0] += len(labels)
+    for features, _, values in chunk.by_feature.groups:
+        sums[chunk.used[features]] += np.column_stack([values.sum(axis=1), (values**2).sum(axis=1)])
+    sums[-2, 0] += len(chunk.labels)
 
 
-def _add_losses(chunk: bytes, sums: np.ndarray, weights: np.ndarray, column: np.ndarray) -> None:
+def _add_losses(chunk: Chunk, sums: np.ndarray, weights: np.ndarray, column: np.ndarray) -> None:
     """Add a chunk's gradients to ``sums``, and to its last row the losses.
 
     ``weights`` has a row for each feature and one for the intercepts, and a column for each class
     that is looked at; ``column`` says which, or -1 for the other classes.
     """
-    labels, used, rows = _unpack(chunk)
-    margins = rows @ weights[used] + weights[-1]
-    own = column[labels]
+    margins = chunk.by_row.times(weights)
+    margins += weights[-1]
+    own = column[chunk.labels]
     at = np.flatnonzero(own >= 0)
     own = own[at]
     small = np.exp(-np.abs(margins))
     sums[-1] += (np.maximum(margins, 0.0) + np.log1p(small)).sum(axis=0)
     np.subtract.at(sums[-1], own, margins[at, own])
     error = np.where(margins >= 0, 1.0, small) / (1.0 + small)
-    error[at, own] -= 1.0
-    sums[used] += rows.T @ error
+    error[at, own] -= 1
+    sums[chunk.used] += chunk.by_feature.times(error)
     sums[-2] += error.sum(axis=0)
 
 
 def _directions(gradient: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """L-BFGS directions of all classes from their earlier (step, gradient change) pairs."""
-    dot = lambda a, b: (a * b).sum(axis=0)
+    dot = lambda a, b: np.einsum("fc,fc->c", a, b)
     safe = lambda a, b: np.divide(a, b, out=np.zeros_like(a), where=b > 1e-300)
     found, kept = gradient.copy(), []
     for step, change in reversed(steps):
@@ -120,32 +146,46 @@ def fit_one_vs_rest(rows: DataFrame, label: str, features: str, classes: int, wi
     chunks = flat.mapInArrow(_chunks, "chunk binary").rdd.map(lambda row: bytes(row.chunk)).persist(StorageLevel.MEMORY_AND_DISK)
     context = rows.sparkSession.sparkContext
 
-    def total(add, columns: int) -> np.ndarray:
+    def total(begin, columns: int, kept: np.ndarray) -> np.ndarray:
+        """The ``kept`` rows of what all chunks add up to; each task begins once."""
+
         def added(part):
-            sums = None
+            add, sums = None, None
             for chunk in part:
-                sums = np.zeros((width + 2, columns)) if sums is None else sums
-                add(chunk, sums)
-            return [] if sums is None else [sums]
+                if add is None:
+                    add, sums = begin(), np.zeros((width + 2, columns))
+                add(pickle.loads(chunk), sums)
+            return [] if add is None else [sums[kept]]
 
         return chunks.mapPartitions(added).treeReduce(np.add)
 
     try:
-        sums = total(_add_moments, 2)
+        sums = total(lambda: _add_moments, 2, np.arange(width + 2))
         n = sums[-2, 0]
         deviation = np.sqrt(np.maximum(sums[:-2, 1] / n - (sums[:-2, 0] / n) ** 2, 0.0) * n / max(n - 1, 1))
-        scale = np.append(np.divide(1.0, deviation, out=np.zeros(width), where=deviation > 0), 1.0)[:, None]
+        # A feature that is the same in all rows has no weight, so only the others are moved around.
+        varied = np.flatnonzero(deviation > 0)
+        scale = np.append(1.0 / deviation[varied], 1.0)[:, None]
+        kept = np.append(varied, [width, width + 1])
 
         def evaluate(weights: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Losses and gradients of the chosen classes."""
             column = np.full(classes, -1)
             column[chosen] = np.arange(len(chosen))
             shared = context.broadcast((weights[:, chosen] * scale, column))
-            found = total(lambda chunk, sums: _add_losses(chunk, sums, *shared.value), len(chosen)) / n
+
+            def begin():
+                learned, column = shared.value
+                # Tasks pick single features, so each must lie in one piece of memory.
+                every = np.zeros((width + 1, learned.shape[1]))
+                every[kept[:-1]] = learned
+                return lambda chunk, sums: _add_losses(chunk, sums, every, column)
+
+            found = total(begin, len(chosen), kept) / n
             shared.destroy()
             return found[-1], found[:-1] * scale
 
-        weights = np.zeros((width + 1, classes))
+        weights = np.zeros((len(scale), classes))
         loss, gradient = evaluate(weights, np.arange(classes))
         steps: list[tuple[np.ndarray, np.ndarray]] = []
         running = np.ones(classes, dtype=bool)
@@ -176,6 +216,8 @@ def fit_one_vs_rest(rows: DataFrame, label: str, features: str, classes: int, wi
             loss, gradient = new_loss, new_gradient
             if not running.any():
                 break
-        return weights * scale
+        out = np.zeros((width + 1, classes))
+        out[kept[:-1]] = weights * scale
+        return out
     finally:
         chunks.unpersist()

@@ -36,7 +36,7 @@ from deskroute import ALGORITHMS, DEFAULT_SEED, NUM_BUCKETS
 from deskroute.functions.text import clean_tokens_sql
 from deskroute.functions.vectors import as_array, element, vector_entries
 from deskroute.operators.corpus import fit_label_order
-from deskroute.operators.one_vs_rest import fit_one_vs_rest, sparse_blocks, table
+from deskroute.operators.one_vs_rest import SparseRows, fit_one_vs_rest
 from deskroute.operators.trees import BinnedRows, Trees, fit_trees
 
 WORDS, TF, FEATURES, LABEL = "_words", "_tf", "_features", "_label"
@@ -180,9 +180,7 @@ def margin_function(spark, weights: np.ndarray):
     def margins(indices: pa.Array, values: pa.Array) -> pa.Array:
         w, b = shared.value
         lengths = np.asarray(indices.value_lengths()).astype(np.int64)
-        out = np.empty((len(lengths), len(b)))
-        for start, end, used, *entries in sparse_blocks(lengths, indices.flatten().to_numpy(), values.flatten().to_numpy()):
-            out[start:end] = table(end - start, used, *entries) @ w[used] + b
+        out = SparseRows.of(lengths, indices.flatten().to_numpy(), values.flatten().to_numpy()).times(w) + b
         return pa.ListArray.from_arrays(np.arange(len(out) + 1, dtype=np.int32) * len(b), out.ravel())
 
     return margins

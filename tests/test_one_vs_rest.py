@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.linalg import Vectors
 
-from deskroute.operators.one_vs_rest import fit_one_vs_rest
+from deskroute.operators.one_vs_rest import ENTRIES, SparseRows, fit_one_vs_rest
 from deskroute.operators.router import margin_function
 
 
@@ -33,3 +33,20 @@ def test_fit_lowers_every_loss_and_leaves_out_settled_classes(spark, monkeypatch
     score = margin_function(spark, weights)
     found = spark.createDataFrame(entries, "n int, i array<int>, v array<double>").select("n", score("i", "v").alias("m")).collect()
     assert np.allclose([r.m for r in sorted(found)], margins)
+
+
+def test_sparse_rows_are_multiplied_at_the_cost_of_their_entries():
+    draw = np.random.default_rng(6)
+    rows, width = 3000, 9000
+    lengths = draw.poisson(20, rows)
+    lengths[:3] = 0, 5000, 1
+    columns = np.concatenate([np.sort(draw.choice(width, n, replace=False)) for n in lengths])
+    values, table = draw.normal(size=len(columns)), draw.normal(size=(width, 4))
+    sparse = SparseRows.of(lengths, columns, values)
+    expected = np.zeros((rows, 4))
+    np.add.at(expected, np.repeat(np.arange(rows), lengths), values[:, None] * table[columns])
+    assert np.allclose(sparse.times(table), expected)
+    sizes = [places.size for _, places, _ in sparse.groups]
+    assert sum(sizes) < 1.2 * len(columns)
+    assert sorted(sizes)[-2] <= ENTRIES and max(sizes) == 5000
+    assert SparseRows.of(lengths[:1], columns[:0], values[:0]).times(table).tolist() == [[0.0] * 4]
