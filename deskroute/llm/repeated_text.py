@@ -3,8 +3,7 @@
 Suffixes are indexed at anchors only: in every stretch of ``length`` bytes, the place where the
 hash of the next ``PREFIX`` bytes is smallest. Equal stretches have their anchor at the same
 offset, so a repeated stretch always shows as two suffixes with equal first bytes. The suffix
-arrays are sorted by the hash of these first bytes instead of by alphabet, which brings equal
-ones together just the same.
+arrays hold these first bytes in byte order, so equal ones are neighbours.
 """
 
 from __future__ import annotations
@@ -30,15 +29,15 @@ def anchored_suffixes(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """The suffixes to index for one text, as arrays with one entry for each anchor.
 
     ``first`` and ``last``: the stretches of ``length`` bytes that start there have this
-    anchor. ``suffix``: hash of the bytes at the anchor. ``context``: hash of all bytes that
-    these stretches cover. Texts shorter than ``length`` have none.
+    anchor. ``suffix``: the first bytes at the anchor, a row for each. ``context``: hash of all
+    bytes that these stretches cover. Texts shorter than ``length`` have none.
     """
     sums = prefix_sums(data)
     starts = len(data) - length + 1
+    prefix = min(PREFIX, length)
     if starts < 1:
         none = np.empty(0, dtype=np.int64)
-        return none, none, none, none
-    prefix = min(PREFIX, length)
+        return none, none, np.empty((0, prefix), dtype=np.uint8), none
     hashes = gram_hashes(sums, prefix)
     keys = hashes & ~_PLACE_MASK | (_PLACE_MASK - (np.arange(len(hashes), dtype=np.uint64) & _PLACE_MASK))
     smallest = sliding_minimum(keys, length - prefix + 1)
@@ -46,8 +45,18 @@ def anchored_suffixes(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:] - 1, starts - 1)
     # The anchor's place modulo 2**30 is exact relative to the first stretch that has it.
     offset = ((_PLACE_MASK - (smallest[first] & _PLACE_MASK)) - first.astype(np.uint64)) & _PLACE_MASK
-    suffix = hashes[first + offset.astype(np.int64)]
-    return first, last, suffix.view(np.int64), substring_hashes(sums, first, last + length).view(np.int64)
+    beginnings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, dtype=np.uint8), prefix)
+    suffix = beginnings[first + offset.astype(np.int64)]
+    return first, last, suffix, substring_hashes(sums, first, last + length).view(np.int64)
+
+
+def _column(parts: tuple[np.ndarray, ...]) -> pa.Array:
+    """One Arrow column from numbers, or from tables of bytes with a row for each value."""
+    values = np.concatenate(parts)
+    if values.ndim == 1:
+        return pa.array(values)
+    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
 def _gathered(names: list[str], documents: Iterable[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +66,10 @@ def _gathered(names: list[str], documents: Iterable[tuple[np.ndarray, ...]]) ->
         waiting.append(columns)
         rows += len(columns[0])
         if rows >= 1 << 17:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names=names)
+            yield pa.RecordBatch.from_arrays(list(map(_column, zip(*waiting))), names=names)
             waiting, rows = [], 0
     if waiting:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names=names)
+        yield pa.RecordBatch.from_arrays(list(map(_column, zip(*waiting))), names=names)
 
 
 def _suffix_rows(documents: DataFrame, length: int) -> DataFrame:
@@ -72,14 +81,15 @@ def _suffix_rows(documents: DataFrame, length: int) -> DataFrame:
 
     names = ["document", "first", "last", "suffix", "context"]
     return documents.select("document", "text").mapInArrow(
-        lambda batches: _gathered(names, rows(batches)), "document long, first int, last int, suffix long, context long"
+        lambda batches: _gathered(names, rows(batches)), "document long, first int, last int, suffix binary, context long"
     )
 
 
 class SuffixIndex:
     """A family of sorted suffix arrays whose sizes grow by doubling.
 
-    A new batch gets its own array, which is scanned side by side with those already there for
+    Each array is dealt over files by its suffixes and holds them in byte order in every file. A
+    new batch gets its own array, which is scanned side by side with those already there for
     suffixes that both have. Arrays of equal size are merged, so that after n batches of about
     equal size there are at most log2(n) + 1, and each suffix has been rewritten as often at most.
     """
@@ -241,7 +251,7 @@ def remove_repeated_text(
     id_column: str = "doc_id",
     text_column: str = "text",
     length: int = 200,
-    batches: int = 2,
+    batches: int = 3,
     group_limit: int = 50_000,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts elsewhere.
@@ -266,7 +276,9 @@ def remove_repeated_text(
     index = SuffixIndex(spark)
     for k in range(batches):
         index.add(_suffix_rows(texts.where(F.pmod("document", F.lit(batches)) == k), length).select("suffix"))
-    shared = index.write(_suffix_rows(texts, length).join(index.repeated(), "suffix", "left_semi"))
+    shared = _suffix_rows(texts, length).join(index.repeated(), "suffix", "left_semi")
+    # From here on a suffix only says which stretches to compare, so a short number will do.
+    shared = index.write(shared.withColumn("suffix", F.xxhash64("suffix")))
 
     contexts = shared.groupBy("suffix", "context").agg(
         F.count("*").alias("times"), F.min(F.struct("document", "first", "last")).alias("place")

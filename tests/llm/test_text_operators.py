@@ -231,6 +231,22 @@ def test_repeated_text_equals_brute_force(spark, group_limit, batches):
         assert found[i] == bytes(b for k, b in enumerate(d) if k not in gone)
 
 
+def test_suffix_arrays_are_in_byte_order_and_merged(spark):
+    texts = [sentence(random.Random(seed), 60).encode() for seed in (3, 4, 3)]
+    index = repeated_text.SuffixIndex(spark)
+    for text in texts:
+        suffixes = [bytes(s) for s in repeated_text.anchored_suffixes(text, 60)[2]]
+        assert suffixes and all(len(s) == repeated_text.PREFIX and s in text for s in suffixes)
+        index.add(spark.createDataFrame([(s,) for s in suffixes], "suffix binary"))
+    assert [size for size, _ in index.levels] == [2, 1]
+    for _, level in index.levels:
+        files = {}
+        for row in level.select(F.input_file_name().alias("file"), "suffix").collect():
+            files.setdefault(row.file, []).append(bytes(row.suffix))
+        assert all(found == sorted(found) for found in files.values())
+    assert {bytes(r.suffix) for r in index.repeated().collect()} == set(suffixes)
+
+
 def test_personal_data_places_and_redaction(spark):
     # Made-up addresses and numbers.
     texts = [
